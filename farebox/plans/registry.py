@@ -19,3 +19,10 @@ JOBS = {
         "recommendation_summary",
     )
 }
+
+from farebox.plans import uploads
+
+JOBS.update({name: getattr(uploads, name) for name in (
+    "required_columns_check", "null_profile", "negative_counts", "duplicate_count",
+    "invalid_time_count", "upload_quality_report", "upload_preview", "ingest_ticket_upload",
+)})
