@@ -26,3 +26,10 @@ JOBS.update({name: getattr(uploads, name) for name in (
     "required_columns_check", "null_profile", "negative_counts", "duplicate_count",
     "invalid_time_count", "upload_quality_report", "upload_preview", "ingest_ticket_upload",
 )})
+
+from farebox.plans import bookings
+
+JOBS.update({name: getattr(bookings, name) for name in (
+    "book_route_tickets", "tickets_with_bookings", "issue_fare_tickets", "verify_ticket_scans",
+    "lookup_tickets", "seat_availability", "overbooked_trips", "booking_history",
+)})
