@@ -33,3 +33,12 @@ JOBS.update({name: getattr(bookings, name) for name in (
     "book_route_tickets", "tickets_with_bookings", "issue_fare_tickets", "verify_ticket_scans",
     "lookup_tickets", "seat_availability", "overbooked_trips", "booking_history",
 )})
+
+from farebox.plans import service
+
+JOBS.update({name: getattr(service, name) for name in (
+    "enrich_complaints", "complaint_intake", "apply_complaint_updates", "complaint_queue",
+    "crew_scorecard", "crew_for_bus", "driver_trip_schedule", "duty_roster", "fleet_snapshot",
+    "search_vehicles", "nearest_vehicle_to_stop", "insert_missing_stops", "registration_screening",
+    "apply_registration_decisions", "approved_staff_accounts", "registration_queue",
+)})
