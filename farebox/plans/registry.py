@@ -42,3 +42,9 @@ JOBS.update({name: getattr(service, name) for name in (
     "search_vehicles", "nearest_vehicle_to_stop", "insert_missing_stops", "registration_screening",
     "apply_registration_decisions", "approved_staff_accounts", "registration_queue",
 )})
+
+from farebox.plans import exports, streams
+
+JOBS.update({name: getattr(exports, name) for name in ("export_corridors_csv", "export_tickets_csv")})
+JOBS.update({name: getattr(streams, name) for name in (
+    "stream_od_totals", "stream_hourly_totals", "stream_booking_to_tickets")})
