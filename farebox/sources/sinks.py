@@ -44,9 +44,15 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
+# On reading, an unquoted empty field is a null and a quoted one ("") an empty text. The parser
+# reports unquoted empty fields as the null token, so it must differ from the empty text.
+_READ_NULL_TOKEN = "\u0001"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV files written by ``write_csv`` with the given schema."""
     return (spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
+            .option("nullValue", _READ_NULL_TOKEN).option("emptyValue", "")
             .schema(schema).csv(path))
 
 
