@@ -22,7 +22,8 @@ from farebox.operators.demand import corridor_totals, corridors, ticket_measures
 
 
 def network_mean_fare(tickets: DataFrame):
-    """Scalar column: mean of all non-null fares over all rows (rows with null stops too)."""
+    """Scalar column: mean of all non-null fares over all rows (rows with null stops too). A
+    one-column scan with a global partial aggregate: no shuffle of rows."""
     return ticket_measures(tickets).agg(F.avg("fare").alias("m")).scalar()
 
 
@@ -136,7 +137,7 @@ def dashboard_kpis(tickets: DataFrame, model: RevenueCostModel = RevenueCostMode
     """One row: volume, network totals and the profit counts of the revenue-based model, all
     from one pass over the corridor aggregate."""
     ct = corridor_totals(tickets)
-    m = ct.agg(F.try_divide(F.sum("fare_sum"), F.sum("fare_n"))).scalar()
+    m = network_mean_fare(tickets)
     keyed = F.col("from_stop").isNotNull() & F.col("to_stop").isNotNull()
     cost = (F.try_divide(F.col("fare_sum"), m) * F.lit(model.km_per_mean_fare)) * F.lit(model.per_km) + F.lit(model.fixed)
     profit = F.when(keyed, F.col("fare_sum") - cost)
