@@ -179,14 +179,19 @@ def unknown_ticket_ids(lookups: DataFrame) -> DataFrame:
     return lookups.where(~F.col("found")).select("ticket_id")
 
 
-def seat_availability(requests: DataFrame, capacity: int = RULES.bus_capacity) -> DataFrame:
+def seat_availability(requests: DataFrame, capacity: int = RULES.bus_capacity,
+                      trips: DataFrame | None = None) -> DataFrame:
     """Booked and free seats per bus, travel date and corridor; free seats go negative when a
-    trip is overbooked."""
+    trip is overbooked. With ``trips`` (bus_number, travel_date, from_stop, to_stop) every listed
+    trip is reported, those without bookings with all seats free."""
     keys = ["bus_number", "travel_date", "from_stop", "to_stop"]
     r = route_requests(requests)
     for k in keys:
         r = r.where(F.col(k).isNotNull())
     booked = r.groupBy(*keys).agg(F.coalesce(F.sum(F.coalesce("seats", F.lit(0))), F.lit(0)).cast("long").alias("booked"))
+    if trips is not None:
+        booked = (trips.select(*keys).distinct().join(booked, keys, "left")
+                  .withColumn("booked", F.coalesce("booked", F.lit(0)).cast("long")))
     return booked.select(*keys, "booked",
                          (F.lit(capacity) - F.col("booked")).cast("long").alias("available"),
                          round_half_even(F.col("booked").cast("double") / F.lit(float(capacity)) * F.lit(100.0), 1)
@@ -213,3 +218,14 @@ def booking_history(issued: DataFrame, phone: str | None = None, email: str | No
     numbered = number_rows(h, [F.col("booking_time").desc(), F.col("seq").desc()], "position")
     return numbered.select("position", "seq", "ticket_id", "kind", "passenger_phone", "passenger_email",
                            "booking_time", "travel_date", "amount", "status")
+
+
+def route_booking_revenue(route_bookings: DataFrame) -> DataFrame:
+    """Bookings, seats and booked revenue per corridor and travel date from the route booking
+    records (both ends and the date present)."""
+    keyed = route_bookings.where(F.col("from_stop").isNotNull() & F.col("to_stop").isNotNull()
+                                 & F.col("travel_date").isNotNull())
+    return keyed.groupBy("from_stop", "to_stop", "travel_date").agg(
+        F.count(F.lit(1)).cast("long").alias("bookings"),
+        F.coalesce(F.sum("seats"), F.lit(0)).cast("long").alias("seats"),
+        F.coalesce(F.sum("total_fare"), F.lit(0.0)).alias("revenue"))

@@ -13,7 +13,7 @@ times passengers); NaN fares count as null; a sum of no value is 0.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.config import DemandTiers
@@ -22,6 +22,7 @@ from farebox.functions.columns import (
     both_ends,
     demand_tier,
     null_nan,
+    round_half_even,
     traffic_tier,
     within_time,
 )
@@ -267,3 +268,40 @@ def stop_demand_map(tickets: DataFrame, stops: DataFrame, min_demand: int = 0,
     return (demand.join(peak, "stop", "left").join(coords, "stop", "left")
             .select("stop", "boarding", "alighting", "total_demand", "peak_hour", "traffic",
                     "lat", "lng"))
+
+
+def stop_demand_comparison(tickets: DataFrame, first: tuple[str, str], second: tuple[str, str]) -> DataFrame:
+    """Stop demand in two inclusive time windows side by side: one row per stop seen in either,
+    zeros where a stop has no rows in a window, the change and the change in percent of the
+    first window (null when that is 0). One scan: each row is tagged with its window."""
+    in_first = within_time("time", *first)
+    in_second = within_time("time", *second)
+    t = tickets.select("from_stop", "to_stop", "passenger_count",
+                       in_first.alias("_w1"), in_second.alias("_w2")).where(F.col("_w1") | F.col("_w2"))
+    ends = t.select(F.inline(F.array(
+        F.struct(F.col("from_stop").alias("stop"), F.col("passenger_count").alias("pax"), F.col("_w1").alias("w1"), F.col("_w2").alias("w2")),
+        F.struct(F.col("to_stop").alias("stop"), F.col("passenger_count").alias("pax"), F.col("_w1").alias("w1"), F.col("_w2").alias("w2")),
+    ))).where(F.col("stop").isNotNull())
+    zero = F.lit(0).cast("long")
+    per_stop = ends.groupBy("stop").agg(
+        F.coalesce(F.sum(F.when(F.col("w1"), F.col("pax"))), zero).cast("long").alias("first_demand"),
+        F.coalesce(F.sum(F.when(F.col("w2"), F.col("pax"))), zero).cast("long").alias("second_demand"))
+    change = (F.col("second_demand") - F.col("first_demand")).cast("long")
+    return per_stop.select(
+        "stop", "first_demand", "second_demand", change.alias("change"),
+        round_half_even(F.try_divide(change.cast("double"), F.col("first_demand").cast("double")) * F.lit(100.0), 2)
+        .alias("change_pct"))
+
+
+def corridor_hourly_profile(tickets: DataFrame) -> DataFrame:
+    """Passengers and fares per corridor and hour of day (all dates pooled), with the hour's
+    share of the corridor's timed passengers. The share uses a window per corridor over at most
+    24 rows."""
+    t = ticket_measures(tickets).where(both_ends() & F.col("time").isNotNull())
+    per_hour = t.groupBy("from_stop", "to_stop", F.hour("time").cast("long").alias("hour")).agg(
+        F.coalesce(F.sum("passenger_count"), F.lit(0)).cast("long").alias("passenger_count"),
+        F.coalesce(F.sum("fare"), F.lit(0.0)).alias("fare"))
+    total = F.sum("passenger_count").over(Window.partitionBy("from_stop", "to_stop"))
+    return per_hour.withColumn(
+        "share_pct", round_half_even(F.try_divide(F.col("passenger_count").cast("double"), total.cast("double"))
+                                     * F.lit(100.0), 2))

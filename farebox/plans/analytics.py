@@ -258,3 +258,17 @@ def recommendation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row summary of the recommendation run."""
     econ = profit.route_economics(_tickets(spark, data_dir))
     return recommend.recommendation_summary(econ, recommend.recommendations(econ))
+
+
+def stop_demand_comparison(spark: SparkSession, data_dir: str,
+                           first_start: str = "2025-12-20 00:00:00", first_end: str = "2025-12-31 23:59:59",
+                           second_start: str = "2026-01-01 00:00:00",
+                           second_end: str = "2026-01-12 23:59:59") -> DataFrame:
+    """Stop demand in two periods side by side, with the change."""
+    return demand.stop_demand_comparison(_tickets(spark, data_dir), (first_start, first_end),
+                                         (second_start, second_end))
+
+
+def corridor_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passengers and fares per corridor and hour of day, with each hour's share."""
+    return demand.corridor_hourly_profile(_tickets(spark, data_dir))

@@ -71,3 +71,10 @@ def booking_history(spark: SparkSession, data_dir: str, phone: str | None = None
                     email: str | None = None) -> DataFrame:
     """A passenger's tickets of both kinds, newest first (all tickets when no filter is given)."""
     return bookings.booking_history(_issued(spark, data_dir), phone, email)
+
+
+def route_booking_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Booked route revenue per corridor and travel date."""
+    requests = read_table(spark, data_dir, "booking_requests")
+    tickets = read_table(spark, data_dir, "tickets")
+    return bookings.route_booking_revenue(bookings.book_route_tickets(requests, tickets))

@@ -48,3 +48,9 @@ from farebox.plans import exports, streams
 JOBS.update({name: getattr(exports, name) for name in ("export_corridors_csv", "export_tickets_csv")})
 JOBS.update({name: getattr(streams, name) for name in (
     "stream_od_totals", "stream_hourly_totals", "stream_booking_to_tickets")})
+
+JOBS.update({
+    "stop_demand_comparison": analytics.stop_demand_comparison,
+    "corridor_hourly_profile": analytics.corridor_hourly_profile,
+    "route_booking_revenue": bookings.route_booking_revenue,
+})
