@@ -13,5 +13,5 @@ econ AS (SELECT e3.*, (CASE WHEN total_revenue = 0 THEN NULL ELSE profit / total
 k AS (SELECT econ.*, CAST(row_number() OVER (ORDER BY from_stop, to_stop) AS BIGINT) AS rank FROM econ WHERE avg_passengers < 25)
 SELECT rank, from_stop, to_stop, route_name, 'medium' AS priority, avg_passengers, avg_passengers / 50.0 * 100.0 AS utilization_pct,
        CASE WHEN estimated_cost = 0 THEN NULL ELSE 18.0 * total_revenue / estimated_cost END AS margin_improvement_pct,
-       54000.0 AS expected_profit_impact, 0.82 AS confidence
+       CAST(54000.0 AS DOUBLE) AS expected_profit_impact, CAST(0.82 AS DOUBLE) AS confidence
 FROM k WHERE rank <= 2

@@ -16,5 +16,5 @@ k AS (SELECT econ.*, CAST(row_number() OVER (ORDER BY from_stop, to_stop) AS BIG
 i AS (SELECT k.*, least(15.0, greatest(5.0, coalesce(20.0 - profit_margin, 5.0))) AS inc FROM k WHERE rank <= 3)
 SELECT rank, from_stop, to_stop, route_name, CASE WHEN profit_margin < 0 THEN 'high' ELSE 'medium' END AS priority,
        profit_margin, inc AS change_pct, avg_fare * (1.0 + inc / 100.0) AS new_fare, inc / 2.0 AS revenue_change_pct,
-       -inc / 2.0 AS passenger_change_pct, total_revenue * inc / 200.0 AS expected_profit_impact, 0.85 AS confidence
+       -inc / 2.0 AS passenger_change_pct, total_revenue * inc / 200.0 AS expected_profit_impact, CAST(0.85 AS DOUBLE) AS confidence
 FROM i

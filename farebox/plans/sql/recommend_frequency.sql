@@ -14,7 +14,7 @@ p AS (SELECT quantile_cont(total_passengers, 0.75) AS p75 FROM econ),
 k AS (SELECT econ.*, row_number() OVER (ORDER BY from_stop, to_stop) AS pick FROM econ, p WHERE total_passengers > p.p75),
 kept AS (SELECT * FROM k WHERE pick <= 2 AND avg_passengers > 40)
 SELECT CAST(row_number() OVER (ORDER BY pick) AS BIGINT) AS rank, from_stop, to_stop, route_name, 'high' AS priority,
-       total_passengers, avg_passengers, 25.0 AS change_pct, 7.5 AS passenger_change_pct, 7.5 AS revenue_change_pct,
+       total_passengers, avg_passengers, CAST(25.0 AS DOUBLE) AS change_pct, CAST(7.5 AS DOUBLE) AS passenger_change_pct, CAST(7.5 AS DOUBLE) AS revenue_change_pct,
        CAST(trunc(total_passengers / avg_passengers * 0.25) AS BIGINT) AS additional_trips,
-       total_revenue * 0.075 AS expected_profit_impact, 0.78 AS confidence
+       total_revenue * 0.075 AS expected_profit_impact, CAST(0.78 AS DOUBLE) AS confidence
 FROM kept

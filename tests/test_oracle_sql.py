@@ -34,3 +34,21 @@ def test_query_matches_sql_on_odd_rows(name, spark, odd_dir, duck_odd):
     actual = job(spark, odd_dir).toPandas()
     expected = duck_odd.execute((SQL_DIR / f"{name}.sql").read_text()).df()
     assert_same_rows(actual, expected, name)
+
+
+_TYPES = {"bigint": "BIGINT", "double": "DOUBLE", "string": "VARCHAR", "boolean": "BOOLEAN",
+          "timestamp_ntz": "TIMESTAMP", "date": "DATE", "array<string>": "VARCHAR[]",
+          "map<string,bigint>": "MAP(VARCHAR, BIGINT)"}
+
+
+@pytest.fixture(scope="module")
+def duck_small(sf0001):
+    return duck_for(sf0001)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_sql_column_types_match(name, spark, sf0001, duck_small):
+    spark_types = [(f.name, _TYPES[f.dataType.simpleString()]) for f in registry.JOBS[name](spark, sf0001).schema.fields]
+    rel = duck_small.sql((SQL_DIR / f"{name}.sql").read_text())
+    duck_types = [(c, str(t)) for c, t in zip(rel.columns, rel.types)]
+    assert spark_types == duck_types
