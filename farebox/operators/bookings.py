@@ -19,11 +19,6 @@ from farebox.operators.demand import corridors
 
 RULES = BookingRules()
 
-ISSUED_COLUMNS = ("seq", "ticket_id", "kind", "passenger_name", "passenger_phone",
-                  "passenger_email", "travel_date", "booking_time", "status", "valid_until",
-                  "fare_amount", "total_fare")
-
-
 def once_per_seq(requests: DataFrame) -> DataFrame:
     """One row per ``seq``; redelivered copies of a request are identical."""
     return requests.dropDuplicates(["seq"])

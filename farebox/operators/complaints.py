@@ -99,9 +99,10 @@ def complaint_queue(store: DataFrame, status: str | None = None) -> DataFrame:
     """The admin list: optional status filter, newest first, with total and pending counts taken
     after the filter."""
     kept = store if status is None else store.where(F.col("status") == F.lit(status))
-    counts = kept.agg(F.struct(F.count(F.lit(1)).alias("total"),
-                               F.count_if(F.col("status") == "pending").alias("pending")).alias("c")).scalar()
     numbered = number_rows(kept, [F.col("timestamp").desc(), "source", "seq"], "position")
+    # The totals read the numbered rows, which are already materialised.
+    counts = numbered.agg(F.struct(F.count(F.lit(1)).alias("total"),
+                                   F.count_if(F.col("status") == "pending").alias("pending")).alias("c")).scalar()
     return numbered.withColumn("_c", counts).select(
         "position", "source", "seq", "complaint_id", "bus_number", "person_name", "category",
         "timestamp", "status", F.col("_c.total").cast("long").alias("queue_total"),

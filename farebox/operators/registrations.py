@@ -20,10 +20,6 @@ from farebox.functions.columns import request_id
 from farebox.functions.numbering import number_rows
 from farebox.session import reliable_checkpoint
 
-OUTPUT_COLUMNS = ("seq", "accepted", "reject_reason", "registration_id", "username", "full_name",
-                  "email", "phone", "designation", "employee_id", "approval_status", "created_at")
-
-
 def _taken_flag(requests: DataFrame, existing_usernames) -> DataFrame:
     if isinstance(existing_usernames, DataFrame):
         taken = existing_usernames.select(F.col("username").alias("_u")).distinct().withColumn("_taken", F.lit(True))
@@ -133,10 +129,11 @@ def staff_accounts(decided: DataFrame) -> DataFrame:
 def registration_queue(decided: DataFrame, status: str | None = None) -> DataFrame:
     """The admin list: optional status filter, newest first; the total is counted after the
     filter, pending registrations before it."""
+    decided = reliable_checkpoint(decided)
     pending_all = decided.agg(F.count_if(F.col("approval_status") == "pending")).scalar()
     kept = decided if status is None else decided.where(F.col("approval_status") == F.lit(status))
-    total = kept.agg(F.count(F.lit(1))).scalar()
     numbered = number_rows(kept, [F.col("created_at").desc(), F.col("seq").desc()], "position")
+    total = numbered.agg(F.count(F.lit(1))).scalar()
     return numbered.select("position", "registration_id", "username", "email", "approval_status",
                            "created_at", total.cast("long").alias("queue_total"),
                            pending_all.cast("long").alias("all_pending"))
