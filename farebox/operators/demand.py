@@ -29,6 +29,10 @@ from farebox.functions.columns import (
 from farebox.functions.numbering import number_rows, top_ranked
 
 
+# Name of the day column a ticket table may be partitioned by (the date of ``time``).
+DAY_PARTITION = "trip_day"
+
+
 def ticket_measures(tickets: DataFrame) -> DataFrame:
     """The five columns the analytics read, with NaN fares as null."""
     return tickets.select("from_stop", "to_stop", "time", "passenger_count",
@@ -63,7 +67,16 @@ def filter_time_range(tickets: DataFrame, start: str | None = None,
     """Rows with ``start <= time <= end``; each bound optional and inclusive. The predicate is
     a plain comparison on the stored column, so it reaches the Parquet scan."""
     cond = within_time("time", start, end)
-    return tickets if cond is None else tickets.where(cond)
+    if cond is None:
+        return tickets
+    if DAY_PARTITION in tickets.columns:
+        # A table laid out by day: bound the partition column too, so whole days are pruned.
+        day = F.col(DAY_PARTITION)
+        if start is not None:
+            cond = cond & (day >= F.to_date(F.lit(start)))
+        if end is not None:
+            cond = cond & (day <= F.to_date(F.lit(end)))
+    return tickets.where(cond)
 
 
 def filter_stop(tickets: DataFrame, stop: str | None) -> DataFrame:

@@ -7,8 +7,10 @@ point at a CSV upload instead; it is then read by header name with no type infer
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farebox.operators import quality
+from farebox.operators.demand import DAY_PARTITION
 from farebox.session import new_run_dir
 from farebox.sources.sinks import publish_table, read_active, write_parquet
 from farebox.sources.tables import read_table
@@ -57,10 +59,11 @@ def upload_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame
 
 
 def ingest_ticket_upload(spark: SparkSession, data_dir: str, upload_path: str | None = None,
-                         table_root: str | None = None) -> DataFrame:
+                         table_root: str | None = None, partition_by_day: bool = False) -> DataFrame:
     """Check the required columns, write the quality report, type the rows and publish them as the
     newest version of the ticket table (older versions are left in place). Fails, publishing
-    nothing, when a required column is absent."""
+    nothing, when a required column is absent. With ``partition_by_day`` the version is laid out
+    by the date of ``time`` (column ``trip_day``), which time-range filters then prune."""
     raw = _raw(spark, data_dir, upload_path)
     missing = missing_required(raw.columns)
     if missing:
@@ -68,5 +71,9 @@ def ingest_ticket_upload(spark: SparkSession, data_dir: str, upload_path: str |
     out = new_run_dir(spark, "ingest_ticket_upload")
     write_parquet(quality.quality_report(raw), f"{out}/quality_report")
     root = table_root or f"{out}/tickets"
-    publish_table(type_upload(raw), root)
+    typed = type_upload(raw)
+    if partition_by_day:
+        publish_table(typed.withColumn(DAY_PARTITION, F.to_date("time")), root, [DAY_PARTITION])
+        return read_active(spark, root).select(*typed.columns)
+    publish_table(typed, root)
     return read_active(spark, root)

@@ -68,11 +68,16 @@ def new_version() -> str:
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def publish_table(df: DataFrame, table_root: str) -> str:
+def publish_table(df: DataFrame, table_root: str, partition_by: list[str] | None = None) -> str:
     """Publish ``df`` as the newest version of the table at ``table_root`` and return the
-    version folder. Older versions stay in place; readers take the newest complete one."""
+    version folder. Older versions stay in place; readers take the newest complete one.
+    ``partition_by`` lays the version out in one folder per value, so filters on those columns
+    skip whole folders."""
     path = f"{table_root.rstrip('/')}/version={new_version()}"
-    df.write.mode("errorifexists").parquet(path)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return path
 
 

@@ -75,3 +75,20 @@ def test_preview_follows_file_order(spark, sf001):
     want = pq.read_table(f"{sf001}/ticket_uploads.parquet").slice(0, 7).to_pylist()
     assert [g["row_number"] for g in got] == list(range(1, 8))
     assert [{k: g[k] for k in want[0]} for g in got] == want
+
+
+def test_day_partitioned_publish_prunes_time_filters(spark, sf001, scratch_dir):
+    from farebox.operators import demand
+    from farebox.plans import uploads
+    from farebox.sources.sinks import read_active
+
+    plain = uploads.ingest_ticket_upload(spark, sf001, table_root=f"{scratch_dir}/t1")
+    by_day = uploads.ingest_ticket_upload(spark, sf001, table_root=f"{scratch_dir}/t2", partition_by_day=True)
+    assert by_day.columns == plain.columns and by_day.count() == plain.count()
+    stored = read_active(spark, f"{scratch_dir}/t2")
+    assert "trip_day" in stored.columns
+    window = demand.filter_time_range(stored, "2025-03-01 00:00:00", "2025-03-03 12:00:00")
+    plan = window._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(trip_day" in plan
+    same = demand.filter_time_range(plain, "2025-03-01 00:00:00", "2025-03-03 12:00:00")
+    assert window.count() == same.count() > 0
