@@ -107,7 +107,16 @@ def corridor_demand_tiers(tickets: DataFrame, tiers: DemandTiers = DemandTiers()
 def top_corridors(tickets: DataFrame, n: int | None = 20,
                   tiers: DemandTiers = DemandTiers()) -> DataFrame:
     """The busiest corridors, ranked, with their demand tier."""
-    od = od_matrix(tickets).withColumn("demand_tier", demand_tier("passenger_count", tiers))
+    return top_corridors_from_totals(corridor_totals(tickets), n, tiers)
+
+
+def top_corridors_from_totals(ct: DataFrame, n: int | None = 20,
+                              tiers: DemandTiers = DemandTiers()) -> DataFrame:
+    od = (ct.where(both_ends())
+          .select("from_stop", "to_stop", F.col("pax").alias("passenger_count"),
+                  F.col("fare_sum").alias("fare"),
+                  F.try_divide(F.col("fare_sum"), F.col("pax")).alias("avg_fare"))
+          .withColumn("demand_tier", demand_tier("passenger_count", tiers)))
     ranked = top_ranked(od, [F.col("passenger_count").desc(), "from_stop", "to_stop"], n)
     return ranked.select("rank", "from_stop", "to_stop", "passenger_count", "fare", "avg_fare",
                          "demand_tier")
@@ -160,7 +169,11 @@ def hourly_demand(tickets: DataFrame) -> DataFrame:
 
 
 def peak_hours(tickets: DataFrame, n: int = 5) -> DataFrame:
-    ranked = top_ranked(hourly_demand(tickets), [F.col("passenger_count").desc(), "hour"], n)
+    return peak_hours_from_hourly(hourly_demand(tickets), n)
+
+
+def peak_hours_from_hourly(hourly: DataFrame, n: int = 5) -> DataFrame:
+    ranked = top_ranked(hourly, [F.col("passenger_count").desc(), "hour"], n)
     return ranked.select("rank", "hour", "passenger_count")
 
 
@@ -169,7 +182,11 @@ def peak_hours(tickets: DataFrame, n: int = 5) -> DataFrame:
 def network_summary(tickets: DataFrame) -> DataFrame:
     """Totals over every row (null stops included) and the number of corridors, read from the
     corridor aggregate so that one shuffle serves both."""
-    return corridor_totals(tickets).agg(
+    return network_summary_from_totals(corridor_totals(tickets))
+
+
+def network_summary_from_totals(ct: DataFrame) -> DataFrame:
+    return ct.agg(
         F.sum("pax").cast("long").alias("total_passengers"),
         F.coalesce(F.sum("fare_sum"), F.lit(0.0)).alias("total_revenue"),
         F.try_divide(F.sum("fare_sum"), F.sum("fare_n")).alias("avg_fare"),
@@ -204,7 +221,12 @@ def stop_demand(tickets: DataFrame, min_demand: int = 0,
                 tiers: DemandTiers = DemandTiers()) -> DataFrame:
     """Boarding, alighting and their sum per stop, from the corridor aggregate; a self-loop
     counts on both sides."""
-    ct = corridor_totals(tickets).select("from_stop", "to_stop", "pax")
+    return stop_demand_from_totals(corridor_totals(tickets), min_demand, tiers)
+
+
+def stop_demand_from_totals(ct: DataFrame, min_demand: int = 0,
+                            tiers: DemandTiers = DemandTiers()) -> DataFrame:
+    ct = ct.select("from_stop", "to_stop", "pax")
     ends = ct.select(F.inline(F.array(
         F.struct(F.col("from_stop").alias("stop"), F.col("pax").alias("b"), F.lit(0).cast("long").alias("a")),
         F.struct(F.col("to_stop").alias("stop"), F.lit(0).cast("long").alias("b"), F.col("pax").alias("a")),
@@ -227,6 +249,10 @@ def stop_peak_hour(tickets: DataFrame, default_hour: int = 8) -> DataFrame:
                         "hour", "passenger_count").where(F.col("stop").isNotNull())
     per_hour = touching.groupBy("stop", "hour").agg(
         F.coalesce(F.sum("passenger_count"), F.lit(0)).cast("long").alias("pax"))
+    return _peak_from_stop_hours(per_hour, default_hour)
+
+
+def _peak_from_stop_hours(per_hour: DataFrame, default_hour: int) -> DataFrame:
     best = per_hour.groupBy("stop").agg(F.max(F.when(
         F.col("hour").isNotNull(),
         F.struct(F.col("pax"), (-F.col("hour")).alias("neg_hour")))).alias("best"))
@@ -243,9 +269,7 @@ def od_heatmap(tickets: DataFrame, n: int = 20) -> DataFrame:
     ``posexplode`` steps over it, and only ticket rows whose both ends are in the list are
     aggregated."""
     first = distinct_stops(tickets).orderBy("stop").limit(int(n))
-    names = first.agg(F.sort_array(F.collect_list("stop")).alias("names"))
-    grid = (names.select(F.posexplode("names").alias("row_index", "from_stop"), "names")
-            .select("row_index", "from_stop", F.posexplode("names").alias("col_index", "to_stop")))
+    grid = _grid(first)
     listed = F.broadcast(first)
     t = (tickets.select("from_stop", "to_stop", "passenger_count")
          .join(listed.withColumnRenamed("stop", "from_stop"), "from_stop", "left_semi")
@@ -257,10 +281,32 @@ def od_heatmap(tickets: DataFrame, n: int = 20) -> DataFrame:
                     F.coalesce("pax", F.lit(0)).cast("long").alias("passenger_count")))
 
 
+def _grid(first: DataFrame) -> DataFrame:
+    names = first.agg(F.sort_array(F.collect_list("stop")).alias("names"))
+    return (names.select(F.posexplode("names").alias("row_index", "from_stop"), "names")
+            .select("row_index", "from_stop", F.posexplode("names").alias("col_index", "to_stop")))
+
+
+def heatmap_from_totals(ct: DataFrame, n: int = 20) -> DataFrame:
+    """The heatmap from a corridor aggregate (null ends kept): the stop list comes from its ends
+    and the cells from its passenger sums."""
+    ends = ct.select(F.explode(F.array("from_stop", "to_stop")).alias("stop")).where(F.col("stop").isNotNull())
+    first = ends.distinct().orderBy("stop").limit(int(n))
+    sums = ct.where(both_ends()).select("from_stop", "to_stop", "pax")
+    return (_grid(first).join(sums, list(CORRIDOR), "left")
+            .select(F.col("row_index").cast("long"), F.col("col_index").cast("long"),
+                    "from_stop", "to_stop",
+                    F.coalesce("pax", F.lit(0)).cast("long").alias("passenger_count")))
+
+
 def corridor_lines(tickets: DataFrame, stops: DataFrame, n: int = 15) -> DataFrame:
     """The ``n`` busiest corridors with coordinates at both ends; a corridor with an end that is
     not a mapped stop is dropped and the others keep their rank."""
-    top = top_ranked(corridors(tickets).select("from_stop", "to_stop", F.col("pax").alias("passenger_count")),
+    return corridor_lines_from_totals(corridor_totals(tickets), stops, n)
+
+
+def corridor_lines_from_totals(ct: DataFrame, stops: DataFrame, n: int = 15) -> DataFrame:
+    top = top_ranked(ct.where(both_ends()).select("from_stop", "to_stop", F.col("pax").alias("passenger_count")),
                      [F.col("passenger_count").desc(), "from_stop", "to_stop"], n)
     mapped = stops.where(F.col("lat").isNotNull() & F.col("lng").isNotNull()).select("name", "lat", "lng")
     src = mapped.select(F.col("name").alias("from_stop"), F.col("lat").alias("from_lat"),
@@ -275,8 +321,11 @@ def corridor_lines(tickets: DataFrame, stops: DataFrame, n: int = 15) -> DataFra
 def stop_demand_map(tickets: DataFrame, stops: DataFrame, min_demand: int = 0,
                     tiers: DemandTiers = DemandTiers()) -> DataFrame:
     """Stop demand with peak hour, traffic tier and coordinates."""
-    demand = stop_demand(tickets, min_demand, tiers)
-    peak = stop_peak_hour(tickets).select("stop", "peak_hour")
+    return _stop_map(stop_demand(tickets, min_demand, tiers), stop_peak_hour(tickets), stops)
+
+
+def _stop_map(demand: DataFrame, peak: DataFrame, stops: DataFrame) -> DataFrame:
+    peak = peak.select("stop", "peak_hour")
     coords = stops.select(F.col("name").alias("stop"), "lat", "lng")
     return (demand.join(peak, "stop", "left").join(coords, "stop", "left")
             .select("stop", "boarding", "alighting", "total_demand", "peak_hour", "traffic",
@@ -318,3 +367,48 @@ def corridor_hourly_profile(tickets: DataFrame) -> DataFrame:
     return per_hour.withColumn(
         "share_pct", round_half_even(F.try_divide(F.col("passenger_count").cast("double"), total.cast("double"))
                                      * F.lit(100.0), 2))
+
+
+
+# ---------------------------------------------------------------- one pass for a report
+
+def demand_cube(tickets: DataFrame) -> DataFrame:
+    """Per (from_stop, to_stop, hour of day): row count, passenger and fare sums and non-null
+    counts. Null ends and a null hour are groups of their own. It has at most corridors x 25
+    rows, so a report can aggregate the ticket table once into it and derive every output."""
+    t = ticket_measures(tickets)
+    return t.groupBy("from_stop", "to_stop", F.hour("time").cast("long").alias("hour")).agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.coalesce(F.sum("passenger_count"), F.lit(0)).cast("long").alias("pax"),
+        F.count("passenger_count").alias("pax_n"),
+        F.coalesce(F.sum("fare"), F.lit(0.0)).alias("fare_sum"),
+        F.count("fare").alias("fare_n"))
+
+
+def cube_corridor_totals(cube: DataFrame) -> DataFrame:
+    """Corridor totals (null ends kept) from the demand cube."""
+    return cube.groupBy(*CORRIDOR).agg(
+        F.sum("row_count").cast("long").alias("row_count"), F.sum("pax").cast("long").alias("pax"),
+        F.sum("pax_n").cast("long").alias("pax_n"), F.sum("fare_sum").alias("fare_sum"),
+        F.sum("fare_n").cast("long").alias("fare_n"))
+
+
+def cube_hourly(cube: DataFrame) -> DataFrame:
+    """Hourly demand from the demand cube."""
+    return (cube.where(F.col("hour").isNotNull()).groupBy("hour")
+            .agg(F.sum("pax").cast("long").alias("passenger_count"), F.sum("fare_sum").alias("fare")))
+
+
+def cube_stop_peak_hour(cube: DataFrame, default_hour: int = 8) -> DataFrame:
+    """Stop peak hours from the demand cube (a self-loop touches its stop once)."""
+    touching = cube.select(F.explode(F.array_distinct(F.array("from_stop", "to_stop"))).alias("stop"),
+                           "hour", "pax").where(F.col("stop").isNotNull())
+    per_hour = touching.groupBy("stop", "hour").agg(F.sum("pax").cast("long").alias("pax"))
+    return _peak_from_stop_hours(per_hour, default_hour)
+
+
+def stop_map_from_cube(cube: DataFrame, stops: DataFrame, min_demand: int = 0,
+                       tiers: DemandTiers = DemandTiers()) -> DataFrame:
+    """The stop map from the demand cube."""
+    ct = cube_corridor_totals(cube)
+    return _stop_map(stop_demand_from_totals(ct, min_demand, tiers), cube_stop_peak_hour(cube), stops)

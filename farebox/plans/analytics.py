@@ -60,12 +60,14 @@ def od_matrix_report(spark: SparkSession, data_dir: str, start_time: str | None
     filtered rows next to them."""
     t = demand.filter_stop(demand.filter_time_range(_tickets(spark, data_dir), start_time, end_time), stop)
     out = output_dir or new_run_dir(spark, "od_matrix_report")
-    top = demand.top_corridors(t, n)
-    write_parquet(demand.hourly_demand(t), f"{out}/hourly_demand")
-    write_parquet(demand.peak_hours(t), f"{out}/peak_hours")
-    write_parquet(demand.od_heatmap(t), f"{out}/heatmap")
-    write_parquet(demand.network_summary(t), f"{out}/network_summary")
-    return write_parquet(top, f"{out}/top_corridors")
+    # One scan of the ticket table: every output derives from the stored (corridor, hour) cube.
+    cube = write_parquet(demand.demand_cube(t), f"{out}/cube")
+    ct = demand.cube_corridor_totals(cube)
+    hourly = write_parquet(demand.cube_hourly(cube), f"{out}/hourly_demand")
+    write_parquet(demand.peak_hours_from_hourly(hourly), f"{out}/peak_hours")
+    write_parquet(demand.heatmap_from_totals(ct), f"{out}/heatmap")
+    write_parquet(demand.network_summary_from_totals(ct), f"{out}/network_summary")
+    return write_parquet(demand.top_corridors_from_totals(ct, n), f"{out}/top_corridors")
 
 
 def corridor_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,8 +134,11 @@ def stop_demand_map(spark: SparkSession, data_dir: str, min_demand: int = 0,
     """The stop map: demand, peak hour, tier and coordinates per stop, plus corridor lines."""
     t, stops = _tickets(spark, data_dir), read_table(spark, data_dir, "stops")
     out = output_dir or new_run_dir(spark, "stop_demand_map")
-    write_parquet(demand.corridor_lines(t, stops), f"{out}/corridor_lines")
-    return write_parquet(demand.stop_demand_map(t, stops, min_demand), f"{out}/stops")
+    # One scan of the ticket table: the map and the lines derive from the stored cube.
+    cube = write_parquet(demand.demand_cube(t), f"{out}/cube")
+    write_parquet(demand.corridor_lines_from_totals(demand.cube_corridor_totals(cube), stops),
+                  f"{out}/corridor_lines")
+    return write_parquet(demand.stop_map_from_cube(cube, stops, min_demand), f"{out}/stops")
 
 
 def distinct_stops(spark: SparkSession, data_dir: str) -> DataFrame:
