@@ -49,9 +49,11 @@ def write_csv(df: DataFrame, path: str) -> None:
 _READ_NULL_TOKEN = "\u0001"
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV files written by ``write_csv`` with the given schema."""
-    return (spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
+    """Read CSV files written by ``write_csv`` with the given schema. Written texts may hold
+    quoted line breaks, hence ``multi_line``; pass False to split large files across tasks when
+    no value has one."""
+    return (spark.read.options(**CSV_OPTIONS).option("multiLine", "true" if multi_line else "false")
             .option("nullValue", _READ_NULL_TOKEN).option("emptyValue", "")
             .schema(schema).csv(path))
 

@@ -16,11 +16,12 @@ from farebox.functions.columns import date_and_time, missing_to_null, text_to_nu
 _FULL_TIME_RE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{1,2}:[0-9]{2})(:00)?$"
 
 
-def read_upload_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_upload_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """A CSV upload with a header: every column as text, named by the header, in file order.
-    No type inference, so nothing is guessed from a sample."""
+    No type inference, so nothing is guessed from a sample. Large files are split across tasks;
+    ``multi_line`` allows quoted line breaks inside values but reads each file in one task."""
     return (spark.read.option("header", "true").option("inferSchema", "false")
-            .option("multiLine", "true").option("escape", '"')
+            .option("multiLine", "true" if multi_line else "false").option("escape", '"')
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
             .csv(path))
 
