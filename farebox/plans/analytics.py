@@ -8,6 +8,7 @@ result.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.operators import demand, profit, recommend, scenarios
@@ -60,14 +61,18 @@ def od_matrix_report(spark: SparkSession, data_dir: str, start_time: str | None
     filtered rows next to them."""
     t = demand.filter_stop(demand.filter_time_range(_tickets(spark, data_dir), start_time, end_time), stop)
     out = output_dir or new_run_dir(spark, "od_matrix_report")
-    # One scan of the ticket table: every output derives from the stored (corridor, hour) cube.
-    cube = write_parquet(demand.demand_cube(t), f"{out}/cube")
-    ct = demand.cube_corridor_totals(cube)
-    hourly = write_parquet(demand.cube_hourly(cube), f"{out}/hourly_demand")
-    write_parquet(demand.peak_hours_from_hourly(hourly), f"{out}/peak_hours")
-    write_parquet(demand.heatmap_from_totals(ct), f"{out}/heatmap")
-    write_parquet(demand.network_summary_from_totals(ct), f"{out}/network_summary")
-    return write_parquet(demand.top_corridors_from_totals(ct, n), f"{out}/top_corridors")
+    # One scan of the ticket table: every output derives from the (corridor, hour) cube, kept
+    # for the duration of the report (it is bounded by corridors x 25 rows).
+    cube = demand.demand_cube(t).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ct = demand.cube_corridor_totals(cube)
+        hourly = write_parquet(demand.cube_hourly(cube), f"{out}/hourly_demand")
+        write_parquet(demand.peak_hours_from_hourly(hourly), f"{out}/peak_hours")
+        write_parquet(demand.heatmap_from_totals(ct), f"{out}/heatmap")
+        write_parquet(demand.network_summary_from_totals(ct), f"{out}/network_summary")
+        return write_parquet(demand.top_corridors_from_totals(ct, n), f"{out}/top_corridors")
+    finally:
+        cube.unpersist()
 
 
 def corridor_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,11 +139,14 @@ def stop_demand_map(spark: SparkSession, data_dir: str, min_demand: int = 0,
     """The stop map: demand, peak hour, tier and coordinates per stop, plus corridor lines."""
     t, stops = _tickets(spark, data_dir), read_table(spark, data_dir, "stops")
     out = output_dir or new_run_dir(spark, "stop_demand_map")
-    # One scan of the ticket table: the map and the lines derive from the stored cube.
-    cube = write_parquet(demand.demand_cube(t), f"{out}/cube")
-    write_parquet(demand.corridor_lines_from_totals(demand.cube_corridor_totals(cube), stops),
-                  f"{out}/corridor_lines")
-    return write_parquet(demand.stop_map_from_cube(cube, stops, min_demand), f"{out}/stops")
+    # One scan of the ticket table: the map and the lines derive from the cube.
+    cube = demand.demand_cube(t).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_parquet(demand.corridor_lines_from_totals(demand.cube_corridor_totals(cube), stops),
+                      f"{out}/corridor_lines")
+        return write_parquet(demand.stop_map_from_cube(cube, stops, min_demand), f"{out}/stops")
+    finally:
+        cube.unpersist()
 
 
 def distinct_stops(spark: SparkSession, data_dir: str) -> DataFrame:
