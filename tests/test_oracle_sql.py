@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns the same rows as that SQL run by DuckDB over the same
+"""Each query with SQL in the library returns the same rows as that SQL run by DuckDB over the same
 tables, at scale 0.01 and on the small folder of odd rows (nulls, repeats, dirty keys)."""
 
 from __future__ import annotations
