@@ -98,14 +98,6 @@ def date_and_time(date_text, time_text) -> Column:
     return F.when(ok, made)
 
 
-def on_date_at(date_col, hh_mm: str) -> Column:
-    """``timestamp_ntz`` of a date column at a fixed ``HH:mm`` time of day."""
-    hours, minutes = (int(x) for x in hh_mm.split(":"))
-    d = col(date_col)
-    return F.try_make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d),
-                                    F.lit(hours), F.lit(minutes), F.lit(0))
-
-
 def ntz_literal(text: str | None) -> Column | None:
     """A ``timestamp_ntz`` literal from ``yyyy-MM-dd HH:mm:ss`` text, or None."""
     if text is None:

@@ -170,10 +170,6 @@ def lookup_tickets(scans: DataFrame, issued: DataFrame) -> DataFrame:
                     "passenger_name", "passenger_phone", "travel_date", "status"))
 
 
-def unknown_ticket_ids(lookups: DataFrame) -> DataFrame:
-    return lookups.where(~F.col("found")).select("ticket_id")
-
-
 def seat_availability(requests: DataFrame, capacity: int = RULES.bus_capacity,
                       trips: DataFrame | None = None) -> DataFrame:
     """Booked and free seats per bus, travel date and corridor; free seats go negative when a

@@ -56,7 +56,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of ``data_dir`` with its fixed schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-
-
-def empty_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], SCHEMAS[name])
