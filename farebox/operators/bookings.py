@@ -3,8 +3,9 @@ availability and passenger history.
 
 Requests arrive in one feed with a ``kind`` column (``route`` or ``fare``); a redelivered request
 repeats its ``seq`` and is counted once. Route bookings are priced in bulk against one snapshot of
-the ticket table: a left join of the requests to the per-corridor mean fare. A hot corridor on the
-request side is split by adaptive skew-join handling; the price side has one row per corridor.
+the ticket table: a left join of the requests to the per-corridor mean fare. A corridor holding a large
+share of the requests is salted over several tasks (``farebox.functions.joins``); the price side
+has one row per corridor.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from farebox.config import BookingRules
 from farebox.functions.columns import date_and_time, request_id, round_half_even
+from farebox.functions.joins import DEFAULT_HOT_ROWS, skew_safe_join
 from farebox.functions.numbering import number_rows
 from farebox.operators.demand import corridors
 
@@ -37,11 +39,14 @@ def corridor_fares(tickets: DataFrame) -> DataFrame:
     return corridors(tickets).select("from_stop", "to_stop", F.col("fare_mean").alias("_mean_fare"))
 
 
-def book_route_tickets(requests: DataFrame, tickets: DataFrame, rules: BookingRules = RULES) -> DataFrame:
+def book_route_tickets(requests: DataFrame, tickets: DataFrame, rules: BookingRules = RULES,
+                       hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """A confirmed booking record per route request, priced at the corridor's mean fare (or the
-    default fare for a corridor without history)."""
+    default fare for a corridor without history). A corridor with ``hot_rows`` or more requests
+    is spread over several tasks."""
     routes = route_requests(requests)
-    priced = routes.join(corridor_fares(tickets), ["from_stop", "to_stop"], "left")
+    priced = skew_safe_join(routes, corridor_fares(tickets), ["from_stop", "to_stop"], "left",
+                            hot_rows=hot_rows)
     fare = F.coalesce(F.col("_mean_fare"), F.lit(rules.default_fare_per_seat))
     seats = F.col("seats")
     seat_numbers = F.when(seats >= 1, F.transform(F.sequence(F.lit(1).cast("long"), seats),

@@ -3,8 +3,8 @@ admin queue and per-person scorecards.
 
 The complaint store holds both sources, keyed by ``(source, seq)``. Crew names are looked up by
 ``(bus_number, person_type)`` - the bus and role the rider named - not by person id. Busy buses
-make that join key skewed on the complaint side; the crew side has one row per key, so adaptive
-skew-join handling splits the hot partitions.
+make that join key skewed on the complaint side; the crew side has one row per key, and hot keys
+are salted over several tasks (``farebox.functions.joins``).
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from farebox.config import COMPLAINT_CATEGORIES
 from farebox.functions.columns import request_id, stamp_id
+from farebox.functions.joins import DEFAULT_HOT_ROWS, skew_safe_join
 from farebox.functions.numbering import number_rows
 
 STORE_COLUMNS = ("source", "seq", "complaint_id", "requested_at", "bus_number", "person_type",
@@ -26,13 +27,14 @@ def _crew_names(crew: DataFrame) -> DataFrame:
             .dropDuplicates(["bus_number", "person_type"]))
 
 
-def enrich_complaints(requests: DataFrame, crew: DataFrame,
-                      categories=COMPLAINT_CATEGORIES) -> DataFrame:
+def enrich_complaints(requests: DataFrame, crew: DataFrame, categories=COMPLAINT_CATEGORIES,
+                      hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Every complaint request once, accepted when its category is one of the allowed texts
-    (exact), with the named crew member's name and a complaint id; rejects carry a reason."""
+    (exact), with the named crew member's name and a complaint id; rejects carry a reason. A bus
+    and role with ``hot_rows`` or more complaints is spread over several tasks."""
     r = requests.dropDuplicates(["seq"])
     ok = F.col("category").isin(*categories)
-    named = r.join(_crew_names(crew), ["bus_number", "person_type"], "left")
+    named = skew_safe_join(r, _crew_names(crew), ["bus_number", "person_type"], "left", hot_rows=hot_rows)
     return named.select(
         "seq", ok.alias("accepted"),
         F.when(~ok, F.lit("invalid_category")).alias("reject_reason"),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from farebox.config import STAFF_DESIGNATIONS
 from farebox.functions.columns import request_id
+from farebox.functions.joins import DEFAULT_HOT_ROWS, skew_safe_join
 from farebox.functions.numbering import number_rows
 from farebox.session import reliable_checkpoint
 
@@ -30,16 +31,16 @@ def _taken_flag(requests: DataFrame, existing_usernames) -> DataFrame:
     return requests.withColumn("_taken", F.coalesce(flag, F.lit(False)))
 
 
-def _email_only(r: DataFrame) -> DataFrame:
+def _email_only(r: DataFrame, hot_rows: int) -> DataFrame:
     firsts = r.where(~F.col("_taken")).groupBy("email").agg(F.min("seq").alias("_first"))
-    judged = r.join(firsts, "email", "left")
+    judged = skew_safe_join(r, firsts, ["email"], "left", hot_rows=hot_rows)
     return judged.withColumn(
         "reject_reason",
         F.when(F.col("_taken"), F.lit("username_taken"))
         .when(F.col("seq") != F.col("_first"), F.lit("email_registered")))
 
 
-def _email_and_employee(r: DataFrame, max_rounds: int = 10000) -> DataFrame:
+def _email_and_employee(r: DataFrame, hot_rows: int, max_rounds: int = 10000) -> DataFrame:
     undecided = reliable_checkpoint(r.where(~F.col("_taken")).select("seq", "email", "employee_id"))
     decided = r.sparkSession.createDataFrame([], "seq long, reject_reason string, _accepted boolean")
     for _ in range(max_rounds):
@@ -48,7 +49,8 @@ def _email_and_employee(r: DataFrame, max_rounds: int = 10000) -> DataFrame:
         by_email = undecided.groupBy("email").agg(F.min("seq").alias("_e"))
         by_emp = (undecided.where(F.col("employee_id").isNotNull())
                   .groupBy("employee_id").agg(F.min("seq").alias("_p")))
-        marked = (undecided.join(by_email, "email", "left").join(by_emp, "employee_id", "left"))
+        marked = skew_safe_join(skew_safe_join(undecided, by_email, ["email"], "left", hot_rows=hot_rows),
+                                by_emp, ["employee_id"], "left", hot_rows=hot_rows)
         winners = reliable_checkpoint(marked.where(
             (F.col("seq") == F.col("_e")) & (F.col("employee_id").isNull() | (F.col("seq") == F.col("_p"))))
             .select("seq", "email", "employee_id"))
@@ -70,11 +72,13 @@ def _email_and_employee(r: DataFrame, max_rounds: int = 10000) -> DataFrame:
                              F.when(F.col("_taken"), F.lit("username_taken")).otherwise(F.col("_why")))
 
 
-def screen_registrations(requests: DataFrame, existing_usernames=(), check_employee_id: bool = False) -> DataFrame:
+def screen_registrations(requests: DataFrame, existing_usernames=(), check_employee_id: bool = False,
+                         hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Every sign-up once, accepted or rejected with a reason; accepted ones become pending
-    registrations with an id. No password is kept."""
+    registrations with an id. No password is kept. An email (or employee id) with ``hot_rows``
+    or more requests is spread over several tasks."""
     r = _taken_flag(requests.dropDuplicates(["seq"]), existing_usernames)
-    judged = _email_and_employee(r) if check_employee_id else _email_only(r)
+    judged = _email_and_employee(r, hot_rows) if check_employee_id else _email_only(r, hot_rows)
     ok = F.col("reject_reason").isNull()
     return judged.select(
         "seq", ok.alias("accepted"), "reject_reason",
