@@ -35,9 +35,15 @@ def skew_safe_join(big: DataFrame, small: DataFrame, keys: list[str], how: str =
                    salt_from: str = "seq", hot_rows: int = DEFAULT_HOT_ROWS,
                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """``big.join(small, keys, how)`` for ``small`` with at most one row per key, with hot keys
-    of ``big`` spread over ``buckets`` salts derived from the column ``salt_from``."""
+    of ``big`` spread over ``buckets`` salts derived from the column ``salt_from``. ``how`` is
+    ``left``, ``inner``, ``left_semi`` or ``left_anti``."""
+    if how in ("left_semi", "left_anti"):
+        marked = small.select(*keys).distinct().withColumn("_match", F.lit(True))
+        joined = skew_safe_join(big, marked, keys, "left", salt_from, hot_rows, buckets)
+        kept = F.col("_match").isNotNull() if how == "left_semi" else F.col("_match").isNull()
+        return joined.where(kept).drop("_match")
     if how not in ("left", "inner"):
-        raise ValueError("skew_safe_join supports left and inner joins")
+        raise ValueError("skew_safe_join supports left, inner, left_semi and left_anti joins")
     hot = F.broadcast(hot_keys(big, keys, hot_rows))
     salted_big = (big.join(hot, keys, "left")
                   .withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(F.col(salt_from)), F.lit(buckets)))

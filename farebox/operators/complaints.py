@@ -92,9 +92,11 @@ def apply_complaint_updates(store: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def unknown_updates(store: DataFrame, updates: DataFrame) -> DataFrame:
-    """Update rows whose complaint id matches no store row."""
-    return updates.join(store.select("complaint_id").distinct(), "complaint_id", "left_anti")
+def unknown_updates(store: DataFrame, updates: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Update rows whose complaint id matches no store row (an id with very many updates is
+    spread over several tasks)."""
+    return skew_safe_join(updates, store.select("complaint_id").distinct(), ["complaint_id"], "left_anti",
+                          hot_rows=hot_rows)
 
 
 def complaint_queue(store: DataFrame, status: str | None = None) -> DataFrame:

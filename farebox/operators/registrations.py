@@ -21,10 +21,10 @@ from farebox.functions.joins import DEFAULT_HOT_ROWS, skew_safe_join
 from farebox.functions.numbering import number_rows
 from farebox.session import reliable_checkpoint
 
-def _taken_flag(requests: DataFrame, existing_usernames) -> DataFrame:
+def _taken_flag(requests: DataFrame, existing_usernames, hot_rows: int) -> DataFrame:
     if isinstance(existing_usernames, DataFrame):
-        taken = existing_usernames.select(F.col("username").alias("_u")).distinct().withColumn("_taken", F.lit(True))
-        r = requests.join(taken, requests["username"] == taken["_u"], "left").drop("_u")
+        taken = existing_usernames.select("username").distinct().withColumn("_taken", F.lit(True))
+        r = skew_safe_join(requests, taken, ["username"], "left", hot_rows=hot_rows)
         return r.withColumn("_taken", F.coalesce("_taken", F.lit(False)))
     names = list(existing_usernames or ())
     flag = F.col("username").isin(*names) if names else F.lit(False)
@@ -77,7 +77,7 @@ def screen_registrations(requests: DataFrame, existing_usernames=(), check_emplo
     """Every sign-up once, accepted or rejected with a reason; accepted ones become pending
     registrations with an id. No password is kept. An email (or employee id) with ``hot_rows``
     or more requests is spread over several tasks."""
-    r = _taken_flag(requests.dropDuplicates(["seq"]), existing_usernames)
+    r = _taken_flag(requests.dropDuplicates(["seq"]), existing_usernames, hot_rows)
     judged = _email_and_employee(r, hot_rows) if check_employee_id else _email_only(r, hot_rows)
     ok = F.col("reject_reason").isNull()
     return judged.select(

@@ -42,6 +42,11 @@ def test_screening_matches_sequential_rules(spark):
     for taken, check in [((), False), (("u1", "u2"), False), (("u3",), True), ((), True)]:
         got = {r["seq"]: r["reject_reason"] for r in as_dicts(registrations.screen_registrations(df, taken, check))}
         assert got == _sequential(rows[:-1], set(taken), check), (taken, check)
+    users = spark.createDataFrame([("u4",), ("u5",), ("u5",)], "username string")
+    for check in (False, True):
+        got = {r["seq"]: r["reject_reason"]
+               for r in as_dicts(registrations.screen_registrations(df, users, check, hot_rows=3))}
+        assert got == _sequential(rows[:-1], {"u4", "u5"}, check)
 
 
 def test_decisions_and_accounts(spark):

@@ -98,7 +98,8 @@ def test_skew_safe_join_equals_plain_join(spark):
                                    F.when(F.col("id") % 2 == 0, F.lit("hot")).when(F.col("id") % 7 == 0, F.lit(None))
                                    .otherwise((F.col("id") % 13).cast("string")).alias("k"))
     small = spark.createDataFrame([("hot", 1)] + [(str(i), i) for i in range(0, 13, 2)], "k string, v int")
-    for how in ("left", "inner"):
-        salted = skew_safe_join(big, small, ["k"], how, hot_rows=100, buckets=8).select("seq", "k", "v")
-        plain = big.join(small, ["k"], how).select("seq", "k", "v")
+    for how in ("left", "inner", "left_semi", "left_anti"):
+        cols = ["seq", "k", "v"] if how in ("left", "inner") else ["seq", "k"]
+        salted = skew_safe_join(big, small, ["k"], how, hot_rows=100, buckets=8).select(*cols)
+        plain = big.join(small, ["k"], how).select(*cols)
         assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
