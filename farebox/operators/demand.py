@@ -150,10 +150,10 @@ def corridor_summary(tickets: DataFrame) -> DataFrame:
 def origin_totals(tickets: DataFrame) -> DataFrame:
     """Passenger and fare sums per origin (rows with a null destination count), all origins
     ranked busiest first."""
-    origins = (corridor_totals(tickets).where(F.col("from_stop").isNotNull())
+    origins = (ticket_measures(tickets).where(F.col("from_stop").isNotNull())
                .groupBy("from_stop")
-               .agg(F.sum("pax").cast("long").alias("passenger_count"),
-                    F.sum("fare_sum").alias("fare")))
+               .agg(F.coalesce(F.sum("passenger_count"), F.lit(0)).cast("long").alias("passenger_count"),
+                    F.coalesce(F.sum("fare"), F.lit(0.0)).alias("fare")))
     ranked = number_rows(origins, [F.col("passenger_count").desc(), F.col("from_stop")], "rank")
     return ranked.select("rank", "from_stop", "passenger_count", "fare")
 
@@ -197,15 +197,10 @@ def network_summary_from_totals(ct: DataFrame) -> DataFrame:
 
 def dataset_stats(tickets: DataFrame) -> DataFrame:
     """Row count, distinct stop names over both ends, earliest and latest time."""
-    t = tickets.select("from_stop", "to_stop", "time")
-    per_corridor = t.groupBy(*CORRIDOR).agg(F.count(F.lit(1)).alias("n"),
-                                            F.min("time").alias("lo"), F.max("time").alias("hi"))
-    totals = per_corridor.agg(F.sum("n").cast("long").alias("total_rows"),
-                              F.min("lo").alias("earliest_time"),
-                              F.max("hi").alias("latest_time"))
+    totals = tickets.agg(F.count(F.lit(1)).cast("long").alias("total_rows"),
+                         F.min("time").alias("earliest_time"), F.max("time").alias("latest_time"))
     n_stops = distinct_stops(tickets).agg(F.count(F.lit(1)).alias("unique_stops")).scalar()
-    return totals.select(F.coalesce("total_rows", F.lit(0)).cast("long").alias("total_rows"),
-                         n_stops.cast("long").alias("unique_stops"),
+    return totals.select("total_rows", n_stops.cast("long").alias("unique_stops"),
                          "earliest_time", "latest_time")
 
 
@@ -219,27 +214,34 @@ def distinct_stops(tickets: DataFrame) -> DataFrame:
 
 def stop_demand(tickets: DataFrame, min_demand: int = 0,
                 tiers: DemandTiers = DemandTiers()) -> DataFrame:
-    """Boarding, alighting and their sum per stop, from the corridor aggregate; a self-loop
-    counts on both sides."""
-    return stop_demand_from_totals(corridor_totals(tickets), min_demand, tiers)
+    """Boarding, alighting and their sum per stop; a self-loop counts on both sides. Each row
+    is split into its two ends inside the scan stage and partially aggregated by stop there, so
+    the one shuffle carries at most one row per stop and task."""
+    t = tickets.select("from_stop", "to_stop", "passenger_count")
+    return _stop_demand_from_ends(t, "passenger_count", min_demand, tiers)
 
 
-def stop_demand_from_totals(ct: DataFrame, min_demand: int = 0,
-                            tiers: DemandTiers = DemandTiers()) -> DataFrame:
-    ct = ct.select("from_stop", "to_stop", "pax")
-    ends = ct.select(F.inline(F.array(
-        F.struct(F.col("from_stop").alias("stop"), F.col("pax").alias("b"), F.lit(0).cast("long").alias("a")),
-        F.struct(F.col("to_stop").alias("stop"), F.lit(0).cast("long").alias("b"), F.col("pax").alias("a")),
+def _stop_demand_from_ends(rows: DataFrame, pax: str, min_demand: int, tiers: DemandTiers) -> DataFrame:
+    zero = F.lit(0).cast("long")
+    ends = rows.select(F.inline(F.array(
+        F.struct(F.col("from_stop").alias("stop"), F.col(pax).alias("b"), zero.alias("a")),
+        F.struct(F.col("to_stop").alias("stop"), zero.alias("b"), F.col(pax).alias("a")),
     )))
     per_stop = (ends.where(F.col("stop").isNotNull()).groupBy("stop")
-                .agg(F.sum("b").cast("long").alias("boarding"),
-                     F.sum("a").cast("long").alias("alighting")))
+                .agg(F.coalesce(F.sum("b"), zero).cast("long").alias("boarding"),
+                     F.coalesce(F.sum("a"), zero).cast("long").alias("alighting")))
     out = per_stop.withColumn("total_demand", (F.col("boarding") + F.col("alighting")).cast("long"))
     return (out.where(F.col("total_demand") >= F.lit(min_demand))
             .withColumn("traffic", traffic_tier("total_demand", tiers))
             .select("stop", "boarding", "alighting", "total_demand", "traffic"))
 
 
+def stop_demand_from_totals(ct: DataFrame, min_demand: int = 0,
+                            tiers: DemandTiers = DemandTiers()) -> DataFrame:
+    """Stop demand from a corridor aggregate (null ends kept)."""
+    return _stop_demand_from_ends(ct.select("from_stop", "to_stop", "pax"), "pax", min_demand, tiers)
+
+
 def stop_peak_hour(tickets: DataFrame, default_hour: int = 8) -> DataFrame:
     """Per stop, the hour of day with most passengers over rows touching it (a self-loop once);
     the earliest hour wins ties; ``default_hour`` when no touching row has a time."""
