@@ -85,10 +85,13 @@ def route_profitability_per_passenger(tickets: DataFrame,
               .withColumn("profit", F.col("fare") - F.col("cost"))
               .withColumn("margin", round_half_even(
                   F.try_divide(F.col("profit"), F.col("fare")) * F.lit(100.0), 2)))
-    totals = routes.agg(F.struct(
-        F.coalesce(F.sum("fare"), F.lit(0.0)).alias("revenue"),
-        F.coalesce(F.sum("cost"), F.lit(0.0)).alias("cost"),
-        F.coalesce(F.sum("profit"), F.lit(0.0)).alias("profit")).alias("t")).scalar()
+    # Network totals over routes equal totals over the rows with both ends, so they come from a
+    # global aggregate of the ticket table (no second shuffle by corridor).
+    keyed = ticket_measures(tickets).where(F.col("from_stop").isNotNull() & F.col("to_stop").isNotNull())
+    revenue = F.coalesce(F.sum("fare"), F.lit(0.0))
+    cost = F.coalesce(F.sum("passenger_count"), F.lit(0)).cast("double") * F.lit(model.per_passenger)
+    totals = keyed.agg(F.struct(revenue.alias("revenue"), cost.alias("cost"),
+                                (revenue - cost).alias("profit")).alias("t")).scalar()
     return (routes.withColumn("_t", totals)
             .select("from_stop", "to_stop", "fare", "passenger_count", "cost", "profit", "margin",
                     F.col("_t.revenue").alias("network_revenue"),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farebox.operators import demand, profit, recommend, scenarios
 from farebox.sources.sinks import write_parquet, write_recommendations_json
 from farebox.sources.tables import read_table
-from farebox.session import new_run_dir
+from farebox.session import new_run_dir, reliable_checkpoint
 
 
 def _tickets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,9 +234,15 @@ def scenario_projection_weighted(spark: SparkSession, data_dir: str) -> DataFram
 
 # ---------------------------------------------------------------- recommendations
 
+def _economics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route economics stored once per job: the rules, their thresholds (scalar subqueries) and
+    the summary all read it, so the ticket table is aggregated a single time."""
+    return reliable_checkpoint(profit.route_economics(_tickets(spark, data_dir)))
+
+
 def recommend_fare(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """Fare-increase recommendations."""
-    econ = profit.route_economics(_tickets(spark, data_dir))
+    econ = _economics(spark, data_dir)
     return recommend.recommend_fare(econ, n).select(
         "rank", "from_stop", "to_stop", "route_name", "priority", "profit_margin", "change_pct",
         "new_fare", "revenue_change_pct", "passenger_change_pct", "expected_profit_impact",
@@ -245,13 +251,13 @@ def recommend_fare(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
 
 def recommend_frequency(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
     """Frequency-increase recommendations."""
-    econ = profit.route_economics(_tickets(spark, data_dir))
+    econ = _economics(spark, data_dir)
     return recommend.recommend_frequency(econ, n).drop("total_revenue")
 
 
 def recommend_capacity(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
     """Smaller-bus recommendations."""
-    econ = profit.route_economics(_tickets(spark, data_dir))
+    econ = _economics(spark, data_dir)
     return recommend.recommend_capacity(econ, n).drop("total_revenue")
 
 
@@ -259,7 +265,7 @@ def route_recommendations(spark: SparkSession, data_dir: str,
                           output_dir: str | None = None) -> DataFrame:
     """The recommendation run: all rules by priority; writes one JSON document per
     recommendation and the run summary."""
-    econ = profit.route_economics(_tickets(spark, data_dir))
+    econ = _economics(spark, data_dir)
     out = output_dir or new_run_dir(spark, "route_recommendations")
     recs = write_parquet(recommend.recommendations(econ), f"{out}/recommendations")
     write_recommendations_json(recs, f"{out}/json")
@@ -269,7 +275,7 @@ def route_recommendations(spark: SparkSession, data_dir: str,
 
 def recommendation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row summary of the recommendation run."""
-    econ = profit.route_economics(_tickets(spark, data_dir))
+    econ = _economics(spark, data_dir)
     return recommend.recommendation_summary(econ, recommend.recommendations(econ))
 
 
