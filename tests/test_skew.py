@@ -100,6 +100,18 @@ def test_skew_safe_join_equals_plain_join(spark):
     small = spark.createDataFrame([("hot", 1)] + [(str(i), i) for i in range(0, 13, 2)], "k string, v int")
     for how in ("left", "inner", "left_semi", "left_anti"):
         cols = ["seq", "k", "v"] if how in ("left", "inner") else ["seq", "k"]
-        salted = skew_safe_join(big, small, ["k"], how, hot_rows=100, buckets=8).select(*cols)
+        salted = skew_safe_join(big, small, ["k"], how, hot_rows=100).select(*cols)
         plain = big.join(small, ["k"], how).select(*cols)
         assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+
+
+def test_hot_key_pieces_follow_its_size(spark):
+    from pyspark.sql import functions as F
+
+    from farebox.functions.joins import hot_keys
+
+    big = spark.range(10000).select(F.col("id").alias("seq"),
+                                    F.when(F.col("id") < 5000, F.lit("a")).when(F.col("id") < 5300, F.lit("b"))
+                                    .otherwise((F.col("id") % 500).cast("string")).alias("k"))
+    pieces = {r["k"]: r["_pieces"] for r in hot_keys(big, ["k"], 250).collect()}
+    assert pieces == {"a": 20, "b": 2}
