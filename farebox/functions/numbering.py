@@ -58,3 +58,20 @@ def number_rows(df: DataFrame, order: list, name: str = "position",
                                    + F.lit(1)).cast("long"))
                 .drop("_fb_part", "_fb_row", "_fb_first", "_fb_offset"))
     return numbered
+
+
+def exact_percentile(df: DataFrame, column: str, q: float) -> DataFrame:
+    """One-row DataFrame with the exact ``q`` percentile of ``column`` (nulls ignored): the value
+    at 0-based position ``q * (k - 1)`` of the sorted values, interpolated linearly between the
+    two neighbours. The values are numbered across partitions, so no task holds them all; only
+    the two neighbouring rows reach the final aggregate. Null when there is no value."""
+    values = df.select(F.col(column).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    numbered = number_rows(values, ["_v"], "_pos")
+    k = numbered.agg(F.count(F.lit(1))).scalar()
+    position = F.lit(float(q)) * (k - F.lit(1)).cast("double")
+    lo, hi = F.floor(position) + F.lit(1), F.ceil(position) + F.lit(1)
+    picked = numbered.where((F.col("_pos") == lo) | (F.col("_pos") == hi))
+    return picked.agg(
+        F.min_by("_v", "_pos").alias("_lo"), F.max_by("_v", "_pos").alias("_hi"),
+        F.first(position - F.floor(position)).alias("_d"),
+    ).select((F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_d")).alias("percentile"))

@@ -4,9 +4,9 @@ Three rules, each a filter over routes plus a short, ordered pick:
 
 * fare: routes whose revenue per passenger is below the mean over routes get a fare increase of
   ``clamp(20 - margin, 5, 15)`` percent;
-* frequency: routes above the 75th percentile of passengers (exact, linear interpolation) get
-  25 % more trips, kept only when their mean load is above 40 - the pick happens before that last
-  filter;
+* frequency: routes above the 75th percentile of passengers (exact, linear interpolation, from
+  routes numbered across partitions) get 25 % more trips, kept only when their mean load is above
+  40 - the pick happens before that last filter;
 * capacity: routes with a mean load below 25 move from 50 to 35 seats.
 
 Picks take the first ``n`` routes in ``(from_stop, to_stop)`` order; ``n=None`` keeps all. The
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.config import RecommendationRules
-from farebox.functions.numbering import top_ranked
+from farebox.functions.numbering import exact_percentile, top_ranked
 
 RULES = RecommendationRules()
 _K = ["from_stop", "to_stop"]
@@ -51,7 +51,7 @@ def recommend_fare(econ: DataFrame, n: int | None = RULES.fare_n,
 
 def recommend_frequency(econ: DataFrame, n: int | None = RULES.frequency_n,
                         rules: RecommendationRules = RULES) -> DataFrame:
-    p75 = econ.agg(F.percentile(F.col("total_passengers"), F.lit(rules.frequency_percentile))).scalar()
+    p75 = exact_percentile(econ, "total_passengers", rules.frequency_percentile).scalar()
     cand = econ.where(F.col("total_passengers") > p75)
     picked = _pick(cand, n).where(F.col("avg_passengers") > F.lit(rules.frequency_min_avg_passengers))
     kept = picked.withColumn("rank", F.row_number().over(Window.orderBy("rank")).cast("long"))

@@ -75,3 +75,19 @@ def test_nearest_vehicle_without_vehicles(spark):
     pdf = spark.createDataFrame([("S", 1.0, 1.0)], "stop string, lat double, lng double")
     vdf = spark.createDataFrame([], "bus_number string, route string, status string, lat double, lng double")
     assert fleet.nearest_vehicle(pdf, vdf).count() == 0
+
+
+def test_exact_percentile_matches_numpy(spark):
+    import numpy as np
+
+    from farebox.functions.numbering import exact_percentile
+
+    rnd = random.Random(11)
+    for n in (1, 2, 5, 8, 13, 400):
+        vals = [rnd.randint(0, 100) for _ in range(n)]
+        df = spark.createDataFrame([(v,) for v in vals] + [(None,)], "x long").repartition(4)
+        for q in (0.0, 0.25, 0.75, 1.0):
+            got = exact_percentile(df, "x", q).first()[0]
+            assert math.isclose(got, float(np.percentile(vals, q * 100)), rel_tol=1e-12, abs_tol=1e-12)
+    empty = spark.createDataFrame([(None,)], "x long")
+    assert exact_percentile(empty, "x", 0.75).first()[0] is None
