@@ -34,7 +34,9 @@ def top_ranked(df: DataFrame, order: list, n: int | None, name: str = "rank") ->
 
 def number_rows(df: DataFrame, order: list, name: str = "position",
                 partitions: int | None = None) -> DataFrame:
-    """Number every row of ``df`` 1..N in ``order``; ``order`` should be a total order."""
+    """Number every row of ``df`` 1..N in ``order``. ``order`` should be a total order, ending in
+    a unique column: range partitioning keeps equal keys together, so a unique tail is what lets
+    a value shared by very many rows spread over partitions."""
     spark = df.sparkSession
     order = _sort_exprs(order)
     if partitions is None:
@@ -65,8 +67,10 @@ def exact_percentile(df: DataFrame, column: str, q: float) -> DataFrame:
     at 0-based position ``q * (k - 1)`` of the sorted values, interpolated linearly between the
     two neighbours. The values are numbered across partitions, so no task holds them all; only
     the two neighbouring rows reach the final aggregate. Null when there is no value."""
-    values = df.select(F.col(column).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    numbered = number_rows(values, ["_v"], "_pos")
+    # The row id breaks ties, so a value shared by many rows still spreads over partitions.
+    values = (df.select(F.col(column).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+              .withColumn("_tie", F.monotonically_increasing_id()))
+    numbered = number_rows(values, ["_v", "_tie"], "_pos")
     k = numbered.agg(F.count(F.lit(1))).scalar()
     position = F.lit(float(q)) * (k - F.lit(1)).cast("double")
     lo, hi = F.floor(position) + F.lit(1), F.ceil(position) + F.lit(1)
