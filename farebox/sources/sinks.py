@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -83,35 +84,33 @@ def publish_table(df: DataFrame, table_root: str, partition_by: list[str] | None
     return path
 
 
+def list_data_files(spark: SparkSession, path: str) -> list[str] | None:
+    """Every data file under ``path`` as Spark lists it (hidden and in-progress files such as
+    ``_SUCCESS`` or ``_temporary`` are skipped), or None when ``path`` does not exist. Only the
+    listing runs; no file is read."""
+    try:
+        listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+        return list(listing.inputFiles())
+    except AnalysisException:
+        return None
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on its file system (any Hadoop-compatible store)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+    """True when ``path`` exists (any storage Spark reads)."""
+    return list_data_files(spark, path) is not None
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a single file rather than a folder."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+    files = list_data_files(spark, path)
+    return bool(files) and len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/"))
 
 
 def _list_versions(spark: SparkSession, table_root: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(table_root)
-    fs = root.getFileSystem(conf)
-    if not fs.exists(root):
-        return []
-    names = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            names.append(name)
-    return sorted(names)
+    """Names of the complete ``version=`` folders of a published table: a version's files leave
+    the hidden in-progress folder only when its write commits."""
+    files = list_data_files(spark, table_root) or []
+    return sorted({part for f in files for part in f.split("/") if part.startswith("version=")})
 
 
 def read_active(spark: SparkSession, table_root: str, schema: T.StructType | None = None) -> DataFrame:
