@@ -69,3 +69,24 @@ def test_capacity_rule_threshold(spark):
                                  "total_revenue double, estimated_cost double")
     got = as_dicts(recommend.recommend_capacity(econ, 2))
     assert [r["to_stop"] for r in got] == ["C"] and got[0]["expected_profit_impact"] == 54000.0
+
+
+def test_profit_identities_at_scale(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from farebox.operators import demand
+    from farebox.sources.tables import read_table
+
+    t = read_table(spark, sf001, "tickets")
+    routes = profit.route_profitability(t)
+    bad = routes.where(F.abs(F.col("profit") - (F.col("total_revenue") - F.col("estimated_cost"))) > 1e-6).count()
+    assert bad == 0
+    summary = profit.profitability_summary(routes).first()
+    revenue = demand.od_matrix(t).agg(F.sum("fare")).first()[0]
+    assert abs(summary["total_revenue"] - revenue) < 1e-6
+    assert abs(summary["net_profit"] - (summary["total_revenue"] - summary["total_cost"])) < 1e-3
+    per_pax = profit.route_profitability_per_passenger(t).first()
+    assert abs(per_pax["network_revenue"] - revenue) < 1e-6
+    assert abs(per_pax["network_profit"] - (per_pax["network_revenue"] - per_pax["network_cost"])) < 1e-6
+    econ = profit.route_economics(t)
+    assert econ.where(F.abs(F.col("profit") - (F.col("total_revenue") - F.col("estimated_cost"))) > 1e-6).count() == 0
