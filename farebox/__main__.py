@@ -21,6 +21,7 @@ def _value(text: str):
 
 
 def main(argv=None) -> None:
+    """Parse the command line and run one job."""
     parser = argparse.ArgumentParser(prog="farebox")
     parser.add_argument("job", nargs="?")
     parser.add_argument("data_dir", nargs="?")

@@ -15,6 +15,7 @@ CORRIDOR = ("from_stop", "to_stop")
 
 
 def col(c) -> Column:
+    """A column from a name, or the column itself."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -53,6 +54,8 @@ def both_ends(df_prefix: str = "") -> Column:
 
 def demand_tier(c, tiers: DemandTiers = DemandTiers(),
                 labels=("High Demand", "Medium", "Low")) -> Column:
+    """Label by demand: above ``tiers.high`` the first label, above ``tiers.medium`` the second,
+    else the third."""
     c = col(c)
     return (F.when(c > tiers.high, F.lit(labels[0]))
             .when(c > tiers.medium, F.lit(labels[1]))
@@ -60,10 +63,12 @@ def demand_tier(c, tiers: DemandTiers = DemandTiers(),
 
 
 def traffic_tier(c, tiers: DemandTiers = DemandTiers()) -> Column:
+    """Stop traffic label with the demand cut-offs."""
     return demand_tier(c, tiers, ("High Traffic", "Medium Traffic", "Low Traffic"))
 
 
 def route_name(from_col="from_stop", to_col="to_stop") -> Column:
+    """Display name of a corridor: ``from → to``."""
     return F.concat(col(from_col), F.lit(" → "), col(to_col))
 
 

@@ -27,10 +27,12 @@ def once_per_seq(requests: DataFrame) -> DataFrame:
 
 
 def route_requests(requests: DataFrame) -> DataFrame:
+    """Route booking requests, one row per ``seq``."""
     return once_per_seq(requests.where(F.col("kind") == "route"))
 
 
 def fare_requests(requests: DataFrame) -> DataFrame:
+    """Fare-based booking requests, one row per ``seq``."""
     return once_per_seq(requests.where(F.col("kind") == "fare"))
 
 
@@ -150,6 +152,8 @@ def _join_on_id(left: DataFrame, tickets: DataFrame) -> DataFrame:
 
 
 def verify_ticket_scans(scans: DataFrame, issued: DataFrame) -> DataFrame:
+    """Every scan once, with the ticket id it carries and its result: invalid_format, not_found,
+    valid (active and scanned before ``valid_until``) or expired_or_inactive."""
     s = once_per_seq(scans).select("seq", "scanned_at", "bus_number",
                                    scan_ticket_id().alias("ticket_id"))
     t = issued.select("ticket_id", F.lit(True).alias("_found"), F.col("status").alias("_status"),
@@ -195,6 +199,7 @@ def seat_availability(requests: DataFrame, capacity: int = RULES.bus_capacity,
 
 
 def overbooked_trips(availability: DataFrame) -> DataFrame:
+    """Trips with negative free seats, worst first, numbered."""
     over = (availability.where(F.col("available") < 0)
             .withColumn("overbooked_by", (-F.col("available")).cast("long")))
     ranked = number_rows(over, [F.col("overbooked_by").desc(), "bus_number", "travel_date",

@@ -68,6 +68,7 @@ def complaint_store(enriched: DataFrame, incidents: DataFrame) -> DataFrame:
 
 
 def quarantined(enriched: DataFrame) -> DataFrame:
+    """Rejected complaint requests with their reason."""
     return enriched.where(~F.col("accepted")).select("seq", "reject_reason", "bus_number", "person_type",
                                                      "person_id", "category", "requested_at")
 

@@ -99,6 +99,7 @@ def od_matrix(tickets: DataFrame) -> DataFrame:
 
 
 def corridor_demand_tiers(tickets: DataFrame, tiers: DemandTiers = DemandTiers()) -> DataFrame:
+    """Every corridor with its passenger total and demand tier."""
     return corridors(tickets).select(
         "from_stop", "to_stop", F.col("pax").alias("passenger_count"),
         demand_tier("pax", tiers).alias("demand_tier"))
@@ -112,6 +113,7 @@ def top_corridors(tickets: DataFrame, n: int | None = 20,
 
 def top_corridors_from_totals(ct: DataFrame, n: int | None = 20,
                               tiers: DemandTiers = DemandTiers()) -> DataFrame:
+    """Ranked busiest corridors from a corridor aggregate."""
     od = (ct.where(both_ends())
           .select("from_stop", "to_stop", F.col("pax").alias("passenger_count"),
                   F.col("fare_sum").alias("fare"),
@@ -123,6 +125,7 @@ def top_corridors_from_totals(ct: DataFrame, n: int | None = 20,
 
 
 def corridor_stats(tickets: DataFrame) -> DataFrame:
+    """Per corridor: passenger total, mean and sample deviation, revenue and mean fare."""
     return corridors(tickets).select(
         "from_stop", "to_stop",
         F.col("pax").alias("total_passengers"),
@@ -134,6 +137,7 @@ def corridor_stats(tickets: DataFrame) -> DataFrame:
 
 
 def corridor_report(tickets: DataFrame, n: int | None = 50) -> DataFrame:
+    """The ``n`` busiest corridors with their statistics, ranked."""
     ranked = top_ranked(corridor_stats(tickets),
                         [F.col("total_passengers").desc(), "from_stop", "to_stop"], n)
     return ranked.select("rank", "from_stop", "to_stop", "total_passengers", "avg_passengers",
@@ -169,10 +173,12 @@ def hourly_demand(tickets: DataFrame) -> DataFrame:
 
 
 def peak_hours(tickets: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` busiest hours of day; the earlier hour wins ties."""
     return peak_hours_from_hourly(hourly_demand(tickets), n)
 
 
 def peak_hours_from_hourly(hourly: DataFrame, n: int = 5) -> DataFrame:
+    """Peak hours from an hourly demand table."""
     ranked = top_ranked(hourly, [F.col("passenger_count").desc(), "hour"], n)
     return ranked.select("rank", "hour", "passenger_count")
 
@@ -186,6 +192,7 @@ def network_summary(tickets: DataFrame) -> DataFrame:
 
 
 def network_summary_from_totals(ct: DataFrame) -> DataFrame:
+    """Network totals from a corridor aggregate that keeps null-end groups."""
     return ct.agg(
         F.sum("pax").cast("long").alias("total_passengers"),
         F.coalesce(F.sum("fare_sum"), F.lit(0.0)).alias("total_revenue"),
@@ -308,6 +315,7 @@ def corridor_lines(tickets: DataFrame, stops: DataFrame, n: int = 15) -> DataFra
 
 
 def corridor_lines_from_totals(ct: DataFrame, stops: DataFrame, n: int = 15) -> DataFrame:
+    """Corridor lines from a corridor aggregate."""
     top = top_ranked(ct.where(both_ends()).select("from_stop", "to_stop", F.col("pax").alias("passenger_count")),
                      [F.col("passenger_count").desc(), "from_stop", "to_stop"], n)
     mapped = stops.where(F.col("lat").isNotNull() & F.col("lng").isNotNull()).select("name", "lat", "lng")

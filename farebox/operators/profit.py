@@ -28,6 +28,8 @@ def network_mean_fare(tickets: DataFrame):
 
 
 def route_profitability(tickets: DataFrame, model: RevenueCostModel = RevenueCostModel()) -> DataFrame:
+    """Per corridor: revenue, distance and cost under the revenue-based model, profit, margin
+    rounded half-even to 2 decimals, and an action for loss-making corridors."""
     m = network_mean_fare(tickets)
     routes = corridors(tickets).select("from_stop", "to_stop", F.col("pax").alias("passenger_count"),
                                        F.col("fare_sum").alias("total_revenue"))
@@ -61,6 +63,7 @@ def profitability_summary(routes: DataFrame) -> DataFrame:
 
 
 def profitable_routes(routes: DataFrame, n: int | None = 15) -> DataFrame:
+    """Profitable corridors, highest profit first, ranked."""
     ranked = top_ranked(routes.where(F.col("profit") > 0),
                         [F.col("profit").desc(), "from_stop", "to_stop"], n)
     return ranked.select("rank", "from_stop", "to_stop", "route_name", "total_revenue",
@@ -69,7 +72,7 @@ def profitable_routes(routes: DataFrame, n: int | None = 15) -> DataFrame:
 
 def loss_making_routes(routes: DataFrame, n: int | None = 15, worst_first: bool = False) -> DataFrame:
     """Loss-making routes; by default ordered by profit descending, i.e. the mildest losses
-    first, as the operator's report lists them. ``worst_first`` flips the order."""
+    first, which is how the loss list is reported. ``worst_first`` flips the order."""
     profit = F.col("profit").asc() if worst_first else F.col("profit").desc()
     ranked = top_ranked(routes.where(F.col("profit") < 0), [profit, "from_stop", "to_stop"], n)
     return ranked.select("rank", "from_stop", "to_stop", "route_name", "total_revenue",
@@ -78,6 +81,8 @@ def loss_making_routes(routes: DataFrame, n: int | None = 15, worst_first: bool
 
 def route_profitability_per_passenger(tickets: DataFrame,
                                       model: PassengerCostModel = PassengerCostModel()) -> DataFrame:
+    """Per corridor: fare sum, cost per passenger, profit and margin, with network totals on
+    every row."""
     routes = (corridors(tickets)
               .select("from_stop", "to_stop", F.col("fare_sum").alias("fare"),
                       F.col("pax").alias("passenger_count"))
@@ -100,6 +105,7 @@ def route_profitability_per_passenger(tickets: DataFrame,
 
 
 def route_economics(tickets: DataFrame, model: MeanFareCostModel = MeanFareCostModel()) -> DataFrame:
+    """Per corridor statistics with the mean-fare cost model and an unrounded margin."""
     r = F.col("total_revenue")
     return (corridors(tickets)
             .select("from_stop", "to_stop", route_name().alias("route_name"),
@@ -117,6 +123,7 @@ def route_economics(tickets: DataFrame, model: MeanFareCostModel = MeanFareCostM
 
 
 def slab_fare(distance_km, slabs: FareSlabs = FareSlabs()):
+    """Fare for a distance by slabs, with a per-km surcharge above the last slab."""
     d = F.col(distance_km) if isinstance(distance_km, str) else distance_km
     expr = None
     for bound, fare in slabs.slabs:

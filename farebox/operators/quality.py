@@ -56,6 +56,7 @@ def null_profile(raw: DataFrame) -> DataFrame:
 
 
 def negative_counts(raw: DataFrame) -> DataFrame:
+    """Values below zero per numeric column once read as numbers."""
     counts = raw.agg(*[F.count_if(text_to_number(c) < 0).cast("long").alias(c) for c in NUMERIC])
     stacked = counts.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("negative_count")) for c in NUMERIC])))
@@ -78,6 +79,7 @@ def upload_groups(raw: DataFrame) -> DataFrame:
 
 
 def duplicate_count(raw: DataFrame) -> DataFrame:
+    """Rows beyond the first of each group of equal rows (numbers compared as numbers)."""
     g = upload_groups(raw)
     s = g.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("total_rows"),
               F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("duplicate_rows"))
@@ -86,6 +88,7 @@ def duplicate_count(raw: DataFrame) -> DataFrame:
 
 
 def invalid_time_count(raw: DataFrame) -> DataFrame:
+    """Rows with a time whose date and time do not form a real timestamp."""
     checked = ~_is_missing(raw, "time")
     return raw.agg(F.count_if(checked).cast("long").alias("rows_checked"),
                    F.count_if(checked & upload_time(raw).isNull()).cast("long").alias("invalid_time_count"))

@@ -31,6 +31,8 @@ def _pick(df: DataFrame, n: int | None) -> DataFrame:
 
 def recommend_fare(econ: DataFrame, n: int | None = RULES.fare_n,
                    rules: RecommendationRules = RULES) -> DataFrame:
+    """Fare-increase picks: first ``n`` routes by name whose revenue per passenger is below the
+    mean over routes."""
     mean_rpp = econ.agg(F.avg("revenue_per_passenger")).scalar()
     cand = econ.where(F.col("revenue_per_passenger") < mean_rpp)
     inc = F.least(F.lit(rules.fare_max_increase),
@@ -51,6 +53,8 @@ def recommend_fare(econ: DataFrame, n: int | None = RULES.fare_n,
 
 def recommend_frequency(econ: DataFrame, n: int | None = RULES.frequency_n,
                         rules: RecommendationRules = RULES) -> DataFrame:
+    """Frequency picks: first ``n`` routes by name above the passenger percentile, then kept
+    only with a high mean load."""
     p75 = exact_percentile(econ, "total_passengers", rules.frequency_percentile).scalar()
     cand = econ.where(F.col("total_passengers") > p75)
     picked = _pick(cand, n).where(F.col("avg_passengers") > F.lit(rules.frequency_min_avg_passengers))
@@ -71,6 +75,7 @@ def recommend_frequency(econ: DataFrame, n: int | None = RULES.frequency_n,
 
 def recommend_capacity(econ: DataFrame, n: int | None = RULES.capacity_n,
                        rules: RecommendationRules = RULES) -> DataFrame:
+    """Smaller-bus picks: first ``n`` routes by name with a low mean load."""
     cand = econ.where(F.col("avg_passengers") < F.lit(rules.capacity_max_avg_passengers))
     seats = float(rules.capacity_current_seats)
     return _pick(cand, n).select(

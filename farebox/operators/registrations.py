@@ -89,6 +89,8 @@ def screen_registrations(requests: DataFrame, existing_usernames=(), check_emplo
 
 
 def role_for(designation) -> F.Column:
+    """The staff role for a designation: the designation when it is a known role, else
+    ``viewer``."""
     d = F.col(designation) if isinstance(designation, str) else designation
     return F.when(d.isin(*STAFF_DESIGNATIONS), d).otherwise(F.lit("viewer"))
 
@@ -117,6 +119,7 @@ def apply_registration_decisions(registrations: DataFrame, decisions: DataFrame)
 
 
 def unknown_decisions(registrations: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Decisions whose registration id matches no accepted registration."""
     ids = registrations.where(F.col("accepted")).select("registration_id")
     return decisions.join(ids, "registration_id", "left_anti")
 

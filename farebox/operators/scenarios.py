@@ -52,6 +52,7 @@ def _pct_change(after, before):
 
 
 def verdict(roi):
+    """Verdict text for an ROI: above 20, 10 and 0 the three better labels, else reconsider."""
     return (F.when(roi > 20, F.lit("Excellent investment opportunity"))
             .when(roi > 10, F.lit("Good return expected"))
             .when(roi > 0, F.lit("Moderate returns"))
@@ -63,8 +64,8 @@ def scenario_projection(tickets: DataFrame, scenarios: DataFrame,
     """Passengers, revenue, profit, utilisation and ROI before and after each scenario.
 
     Demand moves by ``(1 - 0.5 f/100)(1 + 0.3 q/100)``; revenue after is passengers after times
-    the mean fare times ``(1 + f/100)`` while revenue before is the fare sum, as the planning
-    tool defines it; cost scales with frequency."""
+    the mean fare times ``(1 + f/100)`` while revenue before is the fare sum (so even the
+    no-change scenario shows a revenue change); cost scales with frequency."""
     net = network_figures(tickets)
     f, q = F.col("fare_change_percent"), F.col("frequency_change_percent")
     s = scenarios.withColumn("_net", net)

@@ -62,6 +62,7 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
 
 
 def output_root(spark: SparkSession) -> str:
+    """Folder under which jobs write their outputs."""
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")

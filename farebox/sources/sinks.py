@@ -67,6 +67,7 @@ def write_recommendations_json(recs: DataFrame, path: str) -> None:
 # ---------------------------------------------------------------- versioned tables
 
 def new_version() -> str:
+    """Sortable version name: UTC time and a random suffix."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 

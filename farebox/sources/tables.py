@@ -50,6 +50,7 @@ SCHEMAS: dict[str, T.StructType] = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where table ``name`` lives in ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -41,10 +41,12 @@ def _file_stream(spark: SparkSession, name: str, source: str, max_files_per_trig
 
 
 def read_ticket_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Ticket files as a stream with the fixed ticket schema."""
     return _file_stream(spark, "tickets", source, max_files_per_trigger)
 
 
 def od_totals_aggregate(stream: DataFrame) -> DataFrame:
+    """Streaming passenger and fare sums per corridor."""
     t = stream.where(both_ends()).select("from_stop", "to_stop", "passenger_count",
                                          null_nan("fare").alias("fare"))
     return t.groupBy("from_stop", "to_stop").agg(
@@ -52,6 +54,7 @@ def od_totals_aggregate(stream: DataFrame) -> DataFrame:
 
 
 def hourly_totals_aggregate(stream: DataFrame) -> DataFrame:
+    """Streaming passenger and fare sums per hour of day."""
     t = stream.where(F.col("time").isNotNull()).select(
         F.hour("time").cast("long").alias("hour"), "passenger_count", null_nan("fare").alias("fare"))
     return t.groupBy("hour").agg(F.sum("passenger_count").alias("passenger_count"), F.sum("fare").alias("fare"))
@@ -88,6 +91,7 @@ def latest_totals(spark: SparkSession, publish_dir: str, schema: str) -> DataFra
 
 
 def od_totals_view(totals: DataFrame) -> DataFrame:
+    """Published corridor totals with the fare per passenger."""
     pax = F.coalesce(F.col("passenger_count"), F.lit(0)).cast("long")
     fare = F.coalesce(F.col("fare"), F.lit(0.0))
     return totals.select("from_stop", "to_stop", pax.alias("passenger_count"), fare.alias("fare"),
@@ -95,6 +99,7 @@ def od_totals_view(totals: DataFrame) -> DataFrame:
 
 
 def hourly_totals_view(totals: DataFrame) -> DataFrame:
+    """Published hourly totals with sums of no value as 0."""
     return totals.select(F.col("hour").cast("long").alias("hour"),
                          F.coalesce(F.col("passenger_count"), F.lit(0)).cast("long").alias("passenger_count"),
                          F.coalesce(F.col("fare"), F.lit(0.0)).alias("fare"))
@@ -107,6 +112,7 @@ HOURLY_SCHEMA = "hour bigint, passenger_count bigint, fare double"
 # ---------------------------------------------------------------- booking feed
 
 def read_booking_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Booking request files as a stream with the fixed request schema."""
     return _file_stream(spark, "booking_requests", source, max_files_per_trigger)
 
 
@@ -124,6 +130,7 @@ def booking_ticket_stream(requests: DataFrame, prices: DataFrame, rules: Booking
 
 def start_booking_appends(rows: DataFrame, checkpoint: str, ticket_sink: str,
                           available_now: bool = True) -> StreamingQuery:
+    """Append ticket rows to the ticket folder through the exactly-once file sink."""
     writer = (rows.writeStream.outputMode("append").format("parquet")
               .option("checkpointLocation", checkpoint).option("path", ticket_sink))
     if available_now:
