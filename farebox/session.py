@@ -18,8 +18,9 @@ OUTPUT_DIR_CONF = "spark.farebox.outputDir"
 
 def build_session(app_name: str = "farebox", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with the settings the jobs are written for: AQE on, UTC session time zone,
-    no web UI."""
+    """A session with the settings the jobs are written for: AQE on (with skew-join splitting),
+    UTC session time zone, no web UI, and streaming state kept in RocksDB with changelog
+    checkpoints, so large de-duplication state lives on disk rather than on the heap."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -28,7 +29,10 @@ def build_session(app_name: str = "farebox", master: str | None = None,
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
-               .config("spark.sql.session.timeZone", "UTC"))
+               .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+               .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
