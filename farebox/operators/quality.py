@@ -127,8 +127,18 @@ def quality_report(raw: DataFrame) -> DataFrame:
 
 def upload_preview(raw: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` rows in stored order (files by path, rows by position in the file), as
-    stored. A bounded top-n over the file position, not a sort of the whole upload."""
-    located = raw.select("*", F.col("_metadata.file_path").alias("_file"),
-                         F.col("_metadata.row_index").alias("_row"))
-    first = top_ranked(located, ["_file", "_row"], n, "row_number")
+    stored. A bounded top-n over the file position, not a sort of the whole upload.
+
+    Parquet reports each row's index in its file. Other formats (CSV) do not; there a row's place
+    is the start of its file split and its place within the task that reads the split, which
+    follows the file."""
+    meta_fields = raw.select("_metadata").schema[0].dataType.fieldNames()
+    if "row_index" in meta_fields:
+        place = [F.col("_metadata.row_index").alias("_row")]
+    else:
+        place = [F.col("_metadata.file_block_start").alias("_block"),
+                 F.monotonically_increasing_id().alias("_row")]
+    located = raw.select("*", F.col("_metadata.file_path").alias("_file"), *place)
+    order = ["_file", "_row"] if "row_index" in meta_fields else ["_file", "_block", "_row"]
+    first = top_ranked(located, order, n, "row_number")
     return first.select("row_number", *raw.columns)

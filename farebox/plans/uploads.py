@@ -53,9 +53,9 @@ def upload_quality_report(spark: SparkSession, data_dir: str, upload_path: str |
     return quality.quality_report(_raw(spark, data_dir, upload_path))
 
 
-def upload_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+def upload_preview(spark: SparkSession, data_dir: str, n: int = 10, upload_path: str | None = None) -> DataFrame:
     """The first rows of the stored upload, as stored."""
-    return quality.upload_preview(_raw(spark, data_dir), n)
+    return quality.upload_preview(_raw(spark, data_dir, upload_path), n)
 
 
 def ingest_ticket_upload(spark: SparkSession, data_dir: str, upload_path: str | None = None,

@@ -92,3 +92,13 @@ def test_day_partitioned_publish_prunes_time_filters(spark, sf001, scratch_dir):
     assert "PartitionFilters: [isnotnull(trip_day" in plan
     same = demand.filter_time_range(plain, "2025-03-01 00:00:00", "2025-03-03 12:00:00")
     assert window.count() == same.count() > 0
+
+
+def test_preview_of_csv_files_follows_file_order(spark, scratch_dir):
+    folder = f"{scratch_dir}/csvup"
+    for name, start in (("b.csv", 100), ("a.csv", 0)):
+        _write(f"{folder}/{name}", "from_stop,to_stop,time,passenger_count,fare\n" +
+               "".join(f"S{start + i},T,2025-01-01 08:00,{i},1\n" for i in range(30)))
+    raw = read_upload_csv(spark, folder)
+    got = [r["from_stop"] for r in as_dicts(quality.upload_preview(raw, 35), ["row_number"])]
+    assert got == [f"S{i}" for i in range(30)] + [f"S{100 + i}" for i in range(5)]
