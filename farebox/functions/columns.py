@@ -82,8 +82,9 @@ def stamp_id(prefix: str, ts="requested_at") -> Column:
     return F.concat(F.lit(prefix), F.date_format(col(ts), "yyyyMMddHHmmss"))
 
 
-_DATE_RE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-_TIME_RE = r"^([0-9]{1,2}):([0-9]{2})$"
+# Anchored with \z: in Java regular expressions ``$`` also matches before a final line break.
+_DATE_RE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
+_TIME_RE = r"^([0-9]{1,2}):([0-9]{2})\z"
 
 
 def date_and_time(date_text, time_text) -> Column:

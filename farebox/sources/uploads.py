@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from farebox.config import REQUIRED_TICKET_COLUMNS
 from farebox.functions.columns import date_and_time, missing_to_null, text_to_number
 
-_FULL_TIME_RE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{1,2}:[0-9]{2})(:00)?$"
+_FULL_TIME_RE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{1,2}:[0-9]{2})(:00)?\z"
 
 
 def read_upload_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
