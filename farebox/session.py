@@ -29,6 +29,10 @@ def build_session(app_name: str = "farebox", master: str | None = None,
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               # Scan splits and post-shuffle partitions of about 256 MB keep tasks in memory
+               # and the task count manageable on very large tables.
+               .config("spark.sql.files.maxPartitionBytes", str(256 * 1024 * 1024))
+               .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(256 * 1024 * 1024))
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.streaming.stateStore.providerClass",
                        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
