@@ -74,3 +74,21 @@ def test_csv_round_trip_keeps_text(spark, scratch_dir):
     assert_same_rows(read_csv(spark, f"{scratch_dir}/od", od.schema).toPandas(), od.toPandas(), "od csv")
     with open(next(p for p in __import__("glob").glob(f"{scratch_dir}/od/*.csv")), encoding="utf-8") as fh:
         assert fh.readline().strip() == "from_stop,to_stop,passenger_count,fare"
+
+
+def test_hourly_stream_restart_equals_batch(spark, scratch_dir):
+    src = f"{scratch_dir}/hsrc"
+    parts = [[("A", "B", "2025-01-01 08:10:00", 2, 1.0), (None, "B", "2025-01-01 09:00:00", 3, float("nan"))],
+             [("A", "B", "2025-01-02 08:59:59", 4, 2.0), ("A", "B", None, 9, 9.0)]]
+
+    def run():
+        stream = totals.read_ticket_stream(spark, f"{src}/*", 1)
+        q = totals.start_totals(totals.hourly_totals_aggregate(stream), f"{scratch_dir}/hck", f"{scratch_dir}/hpub", "t_hourly")
+        q.awaitTermination()
+        return totals.hourly_totals_view(totals.latest_totals(spark, f"{scratch_dir}/hpub", totals.HOURLY_SCHEMA))
+
+    tickets(spark, parts[0]).coalesce(1).write.parquet(f"{src}/p0")
+    assert {r["hour"]: r["passenger_count"] for r in run().collect()} == {8: 2, 9: 3}
+    tickets(spark, parts[1]).coalesce(1).write.parquet(f"{src}/p1")
+    batch = demand.hourly_demand(tickets(spark, [r for p in parts for r in p]))
+    assert_same_rows(run().toPandas(), batch.toPandas(), "hourly restart")
