@@ -70,6 +70,16 @@ def book_route_tickets(requests: DataFrame, tickets: DataFrame, rules: BookingRu
     )
 
 
+def route_ticket_records(requests: DataFrame) -> DataFrame:
+    """Route tickets as issued - id, passenger, travel date, booking time and status - without
+    their price. Checks that need no fare (door scans, id lookups) use this and so never read the
+    ticket history."""
+    return route_requests(requests).select(
+        "seq", request_id("TKT").alias("ticket_id"), "passenger_name", "passenger_phone",
+        "passenger_email", "travel_date", F.col("requested_at").alias("booking_time"),
+        F.lit("confirmed").alias("status"), F.lit(None).cast("double").alias("total_fare"))
+
+
 def booking_ticket_rows(bookings: DataFrame) -> DataFrame:
     """Ticket-table rows for route bookings: one row per booking, the seats as passengers and the
     per-seat fare as fare."""

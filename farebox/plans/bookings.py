@@ -10,11 +10,15 @@ from farebox.sources.sinks import append_parquet, write_parquet
 from farebox.sources.tables import read_table
 
 
-def _issued(spark: SparkSession, data_dir: str) -> DataFrame:
+def _issued(spark: SparkSession, data_dir: str, priced: bool = True) -> DataFrame:
+    """Issued tickets of both kinds. Route tickets carry their price only when ``priced``; that
+    needs the ticket history, which scan checks and id lookups do not."""
     requests = read_table(spark, data_dir, "booking_requests")
-    tickets = read_table(spark, data_dir, "tickets")
-    return bookings.issued_tickets(bookings.book_route_tickets(requests, tickets),
-                                   bookings.issue_fare_tickets(requests))
+    if priced:
+        routes = bookings.book_route_tickets(requests, read_table(spark, data_dir, "tickets"))
+    else:
+        routes = bookings.route_ticket_records(requests)
+    return bookings.issued_tickets(routes, bookings.issue_fare_tickets(requests))
 
 
 def book_route_tickets(spark: SparkSession, data_dir: str, output_dir: str | None = None,
@@ -48,12 +52,14 @@ def issue_fare_tickets(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def verify_ticket_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every door scan checked against the issued tickets at the moment of the scan."""
-    return bookings.verify_ticket_scans(read_table(spark, data_dir, "ticket_scans"), _issued(spark, data_dir))
+    return bookings.verify_ticket_scans(read_table(spark, data_dir, "ticket_scans"),
+                                        _issued(spark, data_dir, priced=False))
 
 
 def lookup_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Issued records for the bare ticket ids seen in scans."""
-    return bookings.lookup_tickets(read_table(spark, data_dir, "ticket_scans"), _issued(spark, data_dir))
+    return bookings.lookup_tickets(read_table(spark, data_dir, "ticket_scans"),
+                                   _issued(spark, data_dir, priced=False))
 
 
 def seat_availability(spark: SparkSession, data_dir: str, capacity: int = 50) -> DataFrame:
