@@ -1,0 +1 @@
+"""End-to-end jobs: ``(spark, data_dir, **params) -> DataFrame``."""
