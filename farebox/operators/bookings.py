@@ -42,11 +42,16 @@ def corridor_fares(tickets: DataFrame) -> DataFrame:
 
 
 def book_route_tickets(requests: DataFrame, tickets: DataFrame, rules: BookingRules = RULES,
-                       hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+                       hot_rows: int = DEFAULT_HOT_ROWS, requested_corridors_only: bool = False) -> DataFrame:
     """A confirmed booking record per route request, priced at the corridor's mean fare (or the
     default fare for a corridor without history). A corridor with ``hot_rows`` or more requests
-    is spread over several tasks."""
+    is spread over several tasks. ``requested_corridors_only`` first keeps only the ticket rows
+    of corridors that the requests name - worth it when ``requests`` is a small selection, such
+    as one passenger's bookings."""
     routes = route_requests(requests)
+    if requested_corridors_only:
+        wanted = routes.select("from_stop", "to_stop").distinct()
+        tickets = tickets.join(wanted, ["from_stop", "to_stop"], "left_semi")
     priced = skew_safe_join(routes, corridor_fares(tickets), ["from_stop", "to_stop"], "left",
                             hot_rows=hot_rows)
     fare = F.coalesce(F.col("_mean_fare"), F.lit(rules.default_fare_per_seat))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farebox.operators import bookings
 from farebox.session import new_run_dir
@@ -10,12 +11,21 @@ from farebox.sources.sinks import append_parquet, write_parquet
 from farebox.sources.tables import read_table
 
 
-def _issued(spark: SparkSession, data_dir: str, priced: bool = True) -> DataFrame:
+def _issued(spark: SparkSession, data_dir: str, priced: bool = True, phone: str | None = None,
+            email: str | None = None) -> DataFrame:
     """Issued tickets of both kinds. Route tickets carry their price only when ``priced``; that
-    needs the ticket history, which scan checks and id lookups do not."""
+    needs the ticket history, which scan checks and id lookups do not. With ``phone`` or
+    ``email`` only that passenger's requests are issued, and only the ticket history of the
+    corridors they booked is read for prices."""
     requests = read_table(spark, data_dir, "booking_requests")
+    selected = phone is not None or email is not None
+    if phone is not None:
+        requests = requests.where(F.col("passenger_phone") == F.lit(phone))
+    if email is not None:
+        requests = requests.where(F.col("passenger_email") == F.lit(email))
     if priced:
-        routes = bookings.book_route_tickets(requests, read_table(spark, data_dir, "tickets"))
+        routes = bookings.book_route_tickets(requests, read_table(spark, data_dir, "tickets"),
+                                             requested_corridors_only=selected)
     else:
         routes = bookings.route_ticket_records(requests)
     return bookings.issued_tickets(routes, bookings.issue_fare_tickets(requests))
@@ -76,7 +86,7 @@ def overbooked_trips(spark: SparkSession, data_dir: str, capacity: int = 50) ->
 def booking_history(spark: SparkSession, data_dir: str, phone: str | None = None,
                     email: str | None = None) -> DataFrame:
     """A passenger's tickets of both kinds, newest first (all tickets when no filter is given)."""
-    return bookings.booking_history(_issued(spark, data_dir), phone, email)
+    return bookings.booking_history(_issued(spark, data_dir, phone=phone, email=email), phone, email)
 
 
 def route_booking_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -111,3 +111,18 @@ def test_roster_and_stops_jobs_are_idempotent(spark, sf0001, scratch_dir):
     from farebox.sources.tables import read_table
     again = fleet.insert_missing_stops(updated.drop("is_new"), demand.distinct_stops(read_table(spark, sf0001, "tickets")))
     assert again.where("is_new").count() == 0 and again.count() == updated.count()
+
+
+def test_history_for_one_passenger_equals_filtered_full_history(spark, sf001):
+    from farebox.plans import bookings as booking_jobs
+
+    full = booking_jobs.booking_history(spark, sf001)
+    some = full.where("kind = 'route'").orderBy("seq").first()
+    phone = some["passenger_phone"]
+    one = booking_jobs.booking_history(spark, sf001, phone=phone)
+    want = full.where(F.col("passenger_phone") == phone).drop("position").orderBy(F.col("booking_time").desc(), F.col("seq").desc())
+    got = one.orderBy("position")
+    assert [tuple(r) for r in got.drop("position").collect()] == [tuple(r) for r in want.collect()]
+    assert [r["position"] for r in got.collect()] == list(range(1, one.count() + 1))
+    issued = booking_jobs._issued(spark, sf001, phone=phone)
+    assert "LeftSemi" in issued._jdf.queryExecution().executedPlan().toString()
