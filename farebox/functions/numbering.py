@@ -37,12 +37,12 @@ def number_rows(df: DataFrame, order: list, name: str = "position",
     """Number every row of ``df`` 1..N in ``order``. ``order`` should be a total order, ending in
     a unique column: range partitioning keeps equal keys together, so a unique tail is what lets
     a value shared by very many rows spread over partitions."""
-    spark = df.sparkSession
     order = _sort_exprs(order)
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (df.repartitionByRange(partitions, *order)
-              .sortWithinPartitions(*order)
+    # Without a fixed count, adaptive execution may merge neighbouring ranges of a small table;
+    # merged ranges stay in order, so partition ids still follow the sort order.
+    ranged = (df.repartitionByRange(*order) if partitions is None
+              else df.repartitionByRange(partitions, *order))
+    tagged = (ranged.sortWithinPartitions(*order)
               .withColumn("_fb_part", F.spark_partition_id())
               .withColumn("_fb_row", F.monotonically_increasing_id()))
     # Materialise once so that the per-partition counts and the rows see the same layout.

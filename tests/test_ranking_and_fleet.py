@@ -91,3 +91,11 @@ def test_exact_percentile_matches_numpy(spark):
             assert math.isclose(got, float(np.percentile(vals, q * 100)), rel_tol=1e-12, abs_tol=1e-12)
     empty = spark.createDataFrame([(None,)], "x long")
     assert exact_percentile(empty, "x", 0.75).first()[0] is None
+
+
+def test_number_rows_with_adaptive_partitions(spark):
+    rows = [(i % 37, i) for i in range(2000)]
+    df = spark.createDataFrame(rows, "k long, id long").repartition(5)
+    got = [(r["pos"], r["k"], r["id"]) for r in number_rows(df, ["k", F.col("id").desc()], "pos").orderBy("pos").collect()]
+    want = sorted(rows, key=lambda x: (x[0], -x[1]))
+    assert [g[0] for g in got] == list(range(1, 2001)) and [(g[1], g[2]) for g in got] == want
