@@ -60,16 +60,21 @@ def verdict(roi):
 
 
 def scenario_projection(tickets: DataFrame, scenarios: DataFrame,
-                        model: ScenarioModel = ScenarioModel()) -> DataFrame:
+                        model: ScenarioModel = ScenarioModel(),
+                        consistent_baseline: bool = False) -> DataFrame:
     """Passengers, revenue, profit, utilisation and ROI before and after each scenario.
 
     Demand moves by ``(1 - 0.5 f/100)(1 + 0.3 q/100)``; revenue after is passengers after times
     the mean fare times ``(1 + f/100)`` while revenue before is the fare sum (so even the
-    no-change scenario shows a revenue change); cost scales with frequency."""
+    no-change scenario shows a revenue change); cost scales with frequency. With
+    ``consistent_baseline`` the "before" revenue is the no-change projection (passengers times
+    mean fare) instead, so a no-change scenario shows no change."""
     net = network_figures(tickets)
     f, q = F.col("fare_change_percent"), F.col("frequency_change_percent")
     s = scenarios.withColumn("_net", net)
     P, V, m = F.col("_net.P"), F.col("_net.V"), F.col("_net.m")
+    if consistent_baseline:
+        V = P.cast("double") * m
     d = (F.lit(1.0) - F.lit(model.fare_elasticity) * f / F.lit(100.0)) * \
         (F.lit(1.0) + F.lit(model.frequency_elasticity) * q / F.lit(100.0))
     cost = F.lit(model.operating_cost)

@@ -212,9 +212,11 @@ def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- scenarios
 
-def whatif_scenarios(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def whatif_scenarios(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                     consistent_baseline: bool = False) -> DataFrame:
     """Projection of the 5 x 5 planning grid, with verdicts; writes the verdict percentages."""
-    proj = scenarios.scenario_projection(_tickets(spark, data_dir), scenarios.scenario_grid(spark))
+    proj = scenarios.scenario_projection(_tickets(spark, data_dir), scenarios.scenario_grid(spark),
+                                         consistent_baseline=consistent_baseline)
     out = output_dir or new_run_dir(spark, "whatif_scenarios")
     proj = write_parquet(proj, f"{out}/projection")
     write_parquet(scenarios.scenario_verdict(proj), f"{out}/verdict")

@@ -90,3 +90,17 @@ def test_profit_identities_at_scale(spark, sf001):
     assert abs(per_pax["network_profit"] - (per_pax["network_revenue"] - per_pax["network_cost"])) < 1e-6
     econ = profit.route_economics(t)
     assert econ.where(F.abs(F.col("profit") - (F.col("total_revenue") - F.col("estimated_cost"))) > 1e-6).count() == 0
+
+
+def test_consistent_baseline_makes_no_change_flat(spark, sf001):
+    from farebox.operators import scenarios
+    from farebox.sources.tables import read_table
+
+    t = read_table(spark, sf001, "tickets")
+    grid = scenarios.scenario_grid(spark)
+    default = {r["scenario_id"]: r for r in scenarios.scenario_projection(t, grid).collect()}
+    flat = {r["scenario_id"]: r for r in scenarios.scenario_projection(t, grid, consistent_baseline=True).collect()}
+    no_change = 2 * 5 + 1            # fare step 0 and frequency step 0
+    assert default[no_change]["revenue_change_pct"] != 0
+    assert abs(flat[no_change]["revenue_change_pct"]) < 1e-9 and flat[no_change]["roi"] == 0.0
+    assert all(flat[k]["revenue_after"] == default[k]["revenue_after"] for k in default)
