@@ -166,7 +166,7 @@ def _join_on_id(left: DataFrame, tickets: DataFrame) -> DataFrame:
     return with_id.unionByName(without, allowMissingColumns=True)
 
 
-def verify_ticket_scans(scans: DataFrame, issued: DataFrame) -> DataFrame:
+def verify_ticket_scans(scans: DataFrame, issued: DataFrame, as_of: str | None = None) -> DataFrame:
     """Every scan once, with the ticket id it carries and its result: invalid_format, not_found,
     valid (active and scanned before ``valid_until``) or expired_or_inactive."""
     s = once_per_seq(scans).select("seq", "scanned_at", "bus_number",
@@ -174,9 +174,11 @@ def verify_ticket_scans(scans: DataFrame, issued: DataFrame) -> DataFrame:
     t = issued.select("ticket_id", F.lit(True).alias("_found"), F.col("status").alias("_status"),
                       F.col("passenger_name"), F.col("fare_amount"), F.col("valid_until"))
     joined = _join_on_id(s, t)
+    # Each scan is judged at its own time unless a fixed moment is given.
+    moment = F.col("scanned_at") if as_of is None else F.lit(as_of).cast("timestamp_ntz")
     result = (F.when(F.col("ticket_id").isNull(), F.lit("invalid_format"))
               .when(F.col("_found").isNull(), F.lit("not_found"))
-              .when((F.col("_status") == "active") & (F.col("scanned_at") < F.col("valid_until")), F.lit("valid"))
+              .when((F.col("_status") == "active") & (moment < F.col("valid_until")), F.lit("valid"))
               .otherwise(F.lit("expired_or_inactive")))
     return joined.select("seq", "scanned_at", F.col("bus_number"), "ticket_id", result.alias("result"),
                          (result == "valid").alias("valid"), "passenger_name", "fare_amount",

@@ -69,6 +69,8 @@ def test_scan_payloads(spark):
     out = {r["seq"]: r["result"] for r in bookings.verify_ticket_scans(sdf, issued).collect()}
     assert out == {1: "valid", 2: "expired_or_inactive", 3: "invalid_format", 4: "invalid_format",
                    5: "invalid_format", 6: "not_found", 7: "invalid_format", 8: "invalid_format"}
+    later = {r["seq"]: r["result"] for r in bookings.verify_ticket_scans(sdf, issued, "2025-01-03 00:00:00").collect()}
+    assert later[1] == "expired_or_inactive" and later[6] == "not_found"
     looked = {r["ticket_id"]: r["found"] for r in bookings.lookup_tickets(sdf, issued).collect()}
     assert looked == {tid: True, "TKT999": False}
 
