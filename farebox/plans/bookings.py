@@ -60,10 +60,11 @@ def issue_fare_tickets(spark: SparkSession, data_dir: str, output_dir: str | Non
     return judged
 
 
-def verify_ticket_scans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every door scan checked against the issued tickets at the moment of the scan."""
+def verify_ticket_scans(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """Every door scan checked against the issued tickets at the moment of the scan (or at
+    ``as_of``, ``yyyy-MM-dd HH:mm:ss``, when given)."""
     return bookings.verify_ticket_scans(read_table(spark, data_dir, "ticket_scans"),
-                                        _issued(spark, data_dir, priced=False))
+                                        _issued(spark, data_dir, priced=False), as_of)
 
 
 def lookup_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
