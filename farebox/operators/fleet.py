@@ -92,3 +92,19 @@ def insert_missing_stops(stops: DataFrame, seen: DataFrame) -> DataFrame:
            .select("name", F.lit(None).cast("string").alias("code"), F.lit(None).cast("double").alias("lat"),
                    F.lit(None).cast("double").alias("lng"), F.lit(True).alias("is_new")))
     return existing.unionByName(new)
+
+
+def fleet_status_summary(snapshot: DataFrame, silent_hours: int = 24) -> DataFrame:
+    """Per latest status (as stored): buses, buses with a usable position (not null, not 0/0),
+    the oldest and newest latest report, and buses gone silent - whose latest report is more
+    than ``silent_hours`` before the newest report in the whole feed."""
+    newest = snapshot.agg(F.max("reported_at")).scalar()
+    silent_before = F.timestamp_add("HOUR", F.lit(-int(silent_hours)), newest)
+    usable = (F.col("lat").isNotNull() & F.col("lng").isNotNull()
+              & ~((F.col("lat") == 0) & (F.col("lng") == 0)))
+    return snapshot.groupBy("status").agg(
+        F.count(F.lit(1)).cast("long").alias("buses"),
+        F.count_if(usable).cast("long").alias("with_position"),
+        F.min("reported_at").alias("oldest_report"),
+        F.max("reported_at").alias("newest_report"),
+        F.count_if(F.col("reported_at") < silent_before).cast("long").alias("silent_buses"))

@@ -54,3 +54,5 @@ JOBS.update({
     "corridor_hourly_profile": analytics.corridor_hourly_profile,
     "route_booking_revenue": bookings.route_booking_revenue,
 })
+
+JOBS["fleet_status_summary"] = service.fleet_status_summary

@@ -162,3 +162,8 @@ def registration_queue(spark: SparkSession, data_dir: str, status: str | None =
 
 
 
+
+
+def fleet_status_summary(spark: SparkSession, data_dir: str, silent_hours: int = 24) -> DataFrame:
+    """Buses per latest status, with usable positions and silent buses."""
+    return fleet.fleet_status_summary(fleet.fleet_snapshot(_t(spark, data_dir, "vehicle_positions")), silent_hours)
