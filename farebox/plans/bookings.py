@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.functions.joins import DEFAULT_HOT_ROWS
 from farebox.operators import bookings
 from farebox.session import new_run_dir
 from farebox.sources.sinks import append_parquet, write_parquet
@@ -32,13 +33,13 @@ def _issued(spark: SparkSession, data_dir: str, priced: bool = True, phone: str
 
 
 def book_route_tickets(spark: SparkSession, data_dir: str, output_dir: str | None = None,
-                       ticket_table: str | None = None) -> DataFrame:
+                       ticket_table: str | None = None, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Price every route booking request against one snapshot of the ticket table, write the
     booking records, and append one ticket row per booking to the ticket table folder."""
     requests = read_table(spark, data_dir, "booking_requests")
     tickets = read_table(spark, data_dir, "tickets")
     out = output_dir or new_run_dir(spark, "book_route_tickets")
-    records = write_parquet(bookings.book_route_tickets(requests, tickets), f"{out}/bookings")
+    records = write_parquet(bookings.book_route_tickets(requests, tickets, hot_rows=hot_rows), f"{out}/bookings")
     append_parquet(bookings.booking_ticket_rows(records), ticket_table or f"{out}/ticket_appends")
     return records
 

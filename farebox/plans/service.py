@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.functions.joins import DEFAULT_HOT_ROWS
 from farebox.operators import complaints, crew, demand, fleet, registrations
 from farebox.session import new_run_dir
 from farebox.sources.sinks import append_parquet, path_exists, publish_table, read_active, write_parquet
@@ -34,10 +35,12 @@ def enrich_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
                     "person_id", "person_name", "category", "timestamp", "status")
 
 
-def complaint_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def complaint_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                     hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Validate complaints, attach crew names, merge driver incidents; write the quarantined
     requests and the complaint store."""
-    enriched = complaints.enrich_complaints(_t(spark, data_dir, "complaint_requests"), _t(spark, data_dir, "crew"))
+    enriched = complaints.enrich_complaints(_t(spark, data_dir, "complaint_requests"), _t(spark, data_dir, "crew"),
+                                            hot_rows=hot_rows)
     out = output_dir or new_run_dir(spark, "complaint_intake")
     write_parquet(complaints.quarantined(enriched), f"{out}/quarantine")
     return write_parquet(complaints.complaint_store(enriched, _t(spark, data_dir, "incidents")), f"{out}/store")
@@ -129,10 +132,11 @@ def _decided(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def registration_screening(spark: SparkSession, data_dir: str, existing_usernames=(),
-                           check_employee_id: bool = False, output_dir: str | None = None) -> DataFrame:
+                           check_employee_id: bool = False, output_dir: str | None = None,
+                           hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Screen sign-ups; write accepted registrations and return every request with its outcome."""
     judged = registrations.screen_registrations(_t(spark, data_dir, "registration_requests"),
-                                                existing_usernames, check_employee_id)
+                                                existing_usernames, check_employee_id, hot_rows)
     out = output_dir or new_run_dir(spark, "registration_screening")
     judged = write_parquet(judged, f"{out}/requests")
     write_parquet(judged.where("accepted"), f"{out}/registrations")

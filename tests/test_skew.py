@@ -115,3 +115,21 @@ def test_hot_key_pieces_follow_its_size(spark):
                                     .otherwise((F.col("id") % 500).cast("string")).alias("k"))
     pieces = {r["k"]: r["_pieces"] for r in hot_keys(big, ["k"], 250).collect()}
     assert pieces == {"a": 20, "b": 2}
+
+
+def test_salted_jobs_equal_plain_jobs_on_real_tables(spark, sf001, scratch_dir):
+    from farebox.plans import bookings as booking_jobs
+    from farebox.plans import service
+
+    def rows(df, cols):
+        return sorted(map(tuple, df.select(*cols).collect()), key=repr)
+
+    salted = booking_jobs.book_route_tickets(spark, sf001, output_dir=scratch_dir + "/b1", hot_rows=20)
+    plain = booking_jobs.book_route_tickets(spark, sf001, output_dir=scratch_dir + "/b2")
+    assert rows(salted, ["seq", "fare_per_seat"]) == rows(plain, ["seq", "fare_per_seat"])
+    salted = service.complaint_intake(spark, sf001, output_dir=scratch_dir + "/c1", hot_rows=10)
+    plain = service.complaint_intake(spark, sf001, output_dir=scratch_dir + "/c2")
+    assert rows(salted, ["source", "seq", "person_name"]) == rows(plain, ["source", "seq", "person_name"])
+    salted = service.registration_screening(spark, sf001, output_dir=scratch_dir + "/r1", hot_rows=2)
+    plain = service.registration_screening(spark, sf001, output_dir=scratch_dir + "/r2")
+    assert rows(salted, ["seq", "reject_reason"]) == rows(plain, ["seq", "reject_reason"])
