@@ -1,4 +1,4 @@
-"""The date-and-time reader against a plain reading of its rule on generated texts: a real
+"""Property tests of the text readers against plain readings of their rules: the date-and-time
 ``yyyy-MM-dd`` date, a one- or two-digit hour 0-23, a colon and two-digit minutes 0-59."""
 
 from __future__ import annotations
@@ -44,3 +44,34 @@ def test_date_and_time_matches_rule(spark, pairs):
     df = spark.createDataFrame(pairs, "d string, t string")
     got = [r[0] for r in df.select(date_and_time("d", "t")).collect()]
     assert got == [_expected(d, t) for d, t in pairs]
+
+
+def _number(text):
+    from farebox.config import MISSING_TEXTS
+
+    if text is None or text in MISSING_TEXTS:
+        return None
+    stripped = text.strip(" ")
+    if not re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)", stripped):
+        return None
+    return float(stripped)
+
+
+numbers = st.one_of(
+    st.none(),
+    st.builds(lambda sign, whole, frac, pad: f"{' ' * pad}{sign}{whole}{frac}{' ' * pad}",
+              st.sampled_from(["", "-", "+"]), st.integers(0, 10 ** 6).map(str),
+              st.sampled_from(["", ".", ".5", ".25", ".125"]), st.integers(0, 2)),
+    st.sampled_from(["", "NA", "N/A", "null", "NaN", "nan", "None", "<NA>", "#N/A", "many", "4.5", " 12 ", "25.50",
+                     "-2", "1-2", "12a", " "]),
+)
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(numbers, min_size=1, max_size=40))
+def test_text_to_number_matches_rule(spark, texts):
+    from farebox.functions.columns import text_to_number
+
+    df = spark.createDataFrame([(t,) for t in texts], "x string")
+    got = [r[0] for r in df.select(text_to_number("x")).collect()]
+    assert got == [_number(t) for t in texts]
