@@ -1,5 +1,6 @@
-"""Property tests of the text readers against plain readings of their rules: the date-and-time
-``yyyy-MM-dd`` date, a one- or two-digit hour 0-23, a colon and two-digit minutes 0-59."""
+"""Property tests of the text readers against plain readings of their rules: a date and time is a
+real ``yyyy-MM-dd`` date, a one- or two-digit hour 0-23, a colon and two-digit minutes 0-59; a
+number is read after trimming blanks, with missing-value tokens and unreadable text as null."""
 
 from __future__ import annotations
 
