@@ -30,10 +30,14 @@ def missing_to_null(c) -> Column:
     return F.when(c.isin(*MISSING_TEXTS), F.lit(None).cast("string")).otherwise(c)
 
 
+_NUMBER_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
 def text_to_number(c) -> Column:
     """Read a text as a double after trimming blanks; unreadable text, NaN and missing-value
-    tokens become null."""
-    return null_nan(F.trim(missing_to_null(c)).try_cast("double"))
+    tokens become null. Only decimal digits with an optional sign, point and exponent are a number."""
+    text = F.trim(missing_to_null(c))
+    return F.when(text.rlike(_NUMBER_RE), text.try_cast("double"))
 
 
 def round_half_even(c, digits: int = 2) -> Column:
@@ -85,22 +89,25 @@ def stamp_id(prefix: str, ts="requested_at") -> Column:
 # Anchored with \z: in Java regular expressions ``$`` also matches before a final line break.
 _DATE_RE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
 _TIME_RE = r"^([0-9]{1,2}):([0-9]{2})\z"
+_SECONDS_RE = r"^([0-9]{1,2}):([0-9]{2})(?::([0-5][0-9]))?\z"
 
 
-def date_and_time(date_text, time_text) -> Column:
-    """``timestamp_ntz`` from a ``yyyy-MM-dd`` date and an ``H:mm`` or ``HH:mm`` time of day.
+def date_and_time(date_text, time_text, seconds: bool = False) -> Column:
+    """``timestamp_ntz`` from a ``yyyy-MM-dd`` date and an ``H:mm`` or ``HH:mm`` time of day, which may
+    end in ``:ss`` if ``seconds`` is set.
 
     Null when either part is missing, badly shaped, or not a real calendar date and time
-    (hour 0-23, minute 0-59)."""
-    d, t = col(date_text), col(time_text)
-    ok = d.rlike(_DATE_RE) & t.rlike(_TIME_RE)
+    (hour 0-23, minute and second 0-59)."""
+    d, t, clock = col(date_text), col(time_text), _SECONDS_RE if seconds else _TIME_RE
+    ok = d.rlike(_DATE_RE) & t.rlike(clock)
 
     def part(c, pattern, i):
         return F.regexp_extract(c, pattern, i).cast("int")
 
     made = F.try_make_timestamp_ntz(
         part(d, _DATE_RE, 1), part(d, _DATE_RE, 2), part(d, _DATE_RE, 3),
-        part(t, _TIME_RE, 1), part(t, _TIME_RE, 2), F.lit(0))
+        part(t, clock, 1), part(t, clock, 2),
+        F.coalesce(F.regexp_extract(t, clock, 3).try_cast("int"), F.lit(0)) if seconds else F.lit(0))
     return F.when(ok, made)
 
 

@@ -151,7 +151,10 @@ def scan_ticket_id(payload="payload"):
     """The ticket id a scan carries: the text field ``ticket_id`` of a JSON object, else the
     whole payload when it starts with ``TKT``, else null."""
     p = F.col(payload) if isinstance(payload, str) else payload
-    v = F.try_parse_json(p)
+    # Parsed as the first of two list items: text after the object then breaks the list.
+    items = F.try_parse_json(F.concat(F.lit("["), p, F.lit(', "end of payload"]')))
+    whole = F.try_variant_get(items, "$[1]", "string") == "end of payload"
+    v = F.when(whole, F.try_variant_get(items, "$[0]", "variant"))
     field = F.try_variant_get(v, "$.ticket_id", "variant")
     is_text_field = F.schema_of_variant(v).startswith("OBJECT") & (F.schema_of_variant(field) == "STRING")
     return (F.when(is_text_field, F.try_variant_get(v, "$.ticket_id", "string"))

@@ -45,24 +45,25 @@ def search_vehicles(snapshot: DataFrame, query: str = "kor") -> DataFrame:
 _NEIGHBOURS = [(dy, dx) for dy in (-1, 0, 1) for dx in (-1, 0, 1)]
 
 
-def nearest_vehicle(points: DataFrame, vehicles: DataFrame, base_cell: float = 0.01,
-                    max_levels: int = 64) -> DataFrame:
+def nearest_vehicle(points: DataFrame, vehicles: DataFrame, base_cell: float = 0.01) -> DataFrame:
     """For every point (``stop, lat, lng``) the nearest vehicle (``bus_number, route, status,
-    lat, lng``) by plain Euclidean distance in degrees; ties go to the smallest bus number."""
+    lat, lng``) by plain Euclidean distance in degrees; ties go to the smallest bus number. Points and
+    vehicles without a finite position are left out. The grid gets coarser until every point has its
+    answer, however far away that is."""
     spark = points.sparkSession
-    v = reliable_checkpoint(vehicles.where(F.col("lat").isNotNull() & F.col("lng").isNotNull())
+    # False for null, and for NaN, which Spark sorts above infinity.
+    placed = (F.abs("lat") < float("inf")) & (F.abs("lng") < float("inf"))
+    v = reliable_checkpoint(vehicles.where(placed)
                             .select("bus_number", "route", "status",
                                     F.col("lat").alias("v_lat"), F.col("lng").alias("v_lng")))
-    pending = points.where(F.col("lat").isNotNull() & F.col("lng").isNotNull()).select("stop", "lat", "lng")
+    pending = points.where(placed).select("stop", "lat", "lng")
     schema = "stop string, bus_number string, route string, status string, distance double"
     found = spark.createDataFrame([], schema)
     if v.limit(1).count() == 0:
         return found
     pending = reliable_checkpoint(pending)
     cell = float(base_cell)
-    for _ in range(max_levels):
-        if pending.limit(1).count() == 0:
-            break
+    while not pending.isEmpty():
         size = F.lit(cell)
         vb = v.select("*", F.floor(F.col("v_lat") / size).alias("cy"), F.floor(F.col("v_lng") / size).alias("cx"))
         around = pending.select("stop", "lat", "lng", F.inline(F.array(*[

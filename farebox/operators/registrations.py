@@ -40,12 +40,11 @@ def _email_only(r: DataFrame, hot_rows: int) -> DataFrame:
         .when(F.col("seq") != F.col("_first"), F.lit("email_registered")))
 
 
-def _email_and_employee(r: DataFrame, hot_rows: int, max_rounds: int = 10000) -> DataFrame:
+def _email_and_employee(r: DataFrame, hot_rows: int) -> DataFrame:
     undecided = reliable_checkpoint(r.where(~F.col("_taken")).select("seq", "email", "employee_id"))
     decided = r.sparkSession.createDataFrame([], "seq long, reject_reason string, _accepted boolean")
-    for _ in range(max_rounds):
-        if undecided.limit(1).count() == 0:
-            break
+    # Every round settles at least the earliest request, so this ends.
+    while not undecided.isEmpty():
         by_email = undecided.groupBy("email").agg(F.min("seq").alias("_e"))
         by_emp = (undecided.where(F.col("employee_id").isNotNull())
                   .groupBy("employee_id").agg(F.min("seq").alias("_p")))

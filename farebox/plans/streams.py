@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farebox.operators.bookings import corridor_fares
 from farebox.session import new_run_dir
-from farebox.sources.sinks import write_parquet
+from farebox.sources.sinks import list_complete, publish_table, read_active
 from farebox.sources.tables import read_table, table_path
 from farebox.streaming import totals
 
@@ -41,11 +41,14 @@ def stream_hourly_totals(spark: SparkSession, data_dir: str, run_dir: str | None
 def stream_booking_to_tickets(spark: SparkSession, data_dir: str, run_dir: str | None = None,
                               source: str | None = None) -> DataFrame:
     """Route bookings appended to the ticket table as booking requests stream in, priced against
-    a snapshot of corridor mean fares taken when the job starts."""
+    a snapshot of corridor mean fares taken when the job first starts. A later run with the same
+    ``run_dir`` goes on where the last one stopped, at the same prices."""
     out = run_dir or new_run_dir(spark, "stream_booking_to_tickets")
-    prices_path = f"{out}/price_snapshot"
-    prices = write_parquet(corridor_fares(read_table(spark, data_dir, "tickets"))
-                           .withColumnRenamed("_mean_fare", "mean_fare"), prices_path)
+    snapshot = f"{out}/price_snapshot"
+    if not list_complete(spark, snapshot):
+        publish_table(corridor_fares(read_table(spark, data_dir, "tickets"))
+                      .withColumnRenamed("_mean_fare", "mean_fare"), snapshot)
+    prices = read_active(spark, snapshot)
     stream = totals.read_booking_stream(spark, source or table_path(data_dir, "booking_requests"))
     rows = totals.booking_ticket_stream(stream, prices)
     q = totals.start_booking_appends(rows, f"{out}/checkpoint", f"{out}/ticket_appends")

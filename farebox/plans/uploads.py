@@ -13,14 +13,18 @@ from farebox.operators import quality
 from farebox.operators.demand import DAY_PARTITION
 from farebox.session import new_run_dir
 from farebox.sources.sinks import publish_table, read_active, write_parquet
-from farebox.sources.tables import read_table
-from farebox.sources.uploads import missing_required, read_upload_csv, type_upload
+from farebox.sources.tables import table_path
+from farebox.sources.uploads import as_text, missing_required, read_upload_csv, read_upload_parquet, type_upload
 
 
-def _raw(spark: SparkSession, data_dir: str, upload_path: str | None = None) -> DataFrame:
+def _stored(spark: SparkSession, data_dir: str, upload_path: str | None = None) -> DataFrame:
     if upload_path:
         return read_upload_csv(spark, upload_path)
-    return read_table(spark, data_dir, "ticket_uploads")
+    return read_upload_parquet(spark, table_path(data_dir, "ticket_uploads"))
+
+
+def _raw(spark: SparkSession, data_dir: str, upload_path: str | None = None) -> DataFrame:
+    return as_text(_stored(spark, data_dir, upload_path))
 
 
 def required_columns_check(spark: SparkSession, data_dir: str, upload_path: str | None = None) -> DataFrame:
@@ -55,7 +59,7 @@ def upload_quality_report(spark: SparkSession, data_dir: str, upload_path: str |
 
 def upload_preview(spark: SparkSession, data_dir: str, n: int = 10, upload_path: str | None = None) -> DataFrame:
     """The first rows of the stored upload, as stored."""
-    return quality.upload_preview(_raw(spark, data_dir, upload_path), n)
+    return quality.upload_preview(_stored(spark, data_dir, upload_path), n)
 
 
 def ingest_ticket_upload(spark: SparkSession, data_dir: str, upload_path: str | None = None,

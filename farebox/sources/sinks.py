@@ -74,17 +74,32 @@ def new_version() -> str:
 
 def publish_table(df: DataFrame, table_root: str, partition_by: list[str] | None = None) -> str:
     """Publish ``df`` as the newest version of the table at ``table_root`` and return the
-    version folder. Older versions stay in place; readers take the newest complete one.
+    version folder. Older versions stay in place; readers take the newest complete one, which is
+    known by a marker written once all its rows are.
     ``partition_by`` lays the version out in one folder per value, so filters on those columns
     skip whole folders."""
-    path = f"{table_root.rstrip('/')}/version={new_version()}"
+    version = f"version={new_version()}"
+    path = f"{table_root.rstrip('/')}/{version}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    mark_complete(df.sparkSession, table_root, version)
     return path
 
 
+def mark_complete(spark: SparkSession, root: str, name: str) -> None:
+    """Note that the folder ``name`` under ``root`` holds all its rows."""
+    spark.range(1).coalesce(1).write.mode("errorifexists").parquet(f"{root.rstrip('/')}/_complete/{name}")
+
+
+def list_complete(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders under ``root`` that are noted as complete, in order. Lists one small file
+    for each, never the data files."""
+    files = list_data_files(spark, f"{root.rstrip('/')}/_complete") or []
+    return sorted({f.split("/_complete/", 1)[1].rsplit("/", 1)[0] for f in files})
+
+
 def list_data_files(spark: SparkSession, path: str) -> list[str] | None:
     """Every data file under ``path`` as Spark lists it (hidden and in-progress files such as
     ``_SUCCESS`` or ``_temporary`` are skipped), or None when ``path`` does not exist. Only the
@@ -107,16 +122,9 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(files) and len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/"))
 
 
-def _list_versions(spark: SparkSession, table_root: str) -> list[str]:
-    """Names of the complete ``version=`` folders of a published table: a version's files leave
-    the hidden in-progress folder only when its write commits."""
-    files = list_data_files(spark, table_root) or []
-    return sorted({part for f in files for part in f.split("/") if part.startswith("version=")})
-
-
 def read_active(spark: SparkSession, table_root: str, schema: T.StructType | None = None) -> DataFrame:
     """The newest complete version of a published table."""
-    versions = _list_versions(spark, table_root)
+    versions = list_complete(spark, table_root)
     if not versions:
         raise FileNotFoundError(f"no published version under {table_root}")
     reader = spark.read if schema is None else spark.read.schema(schema)

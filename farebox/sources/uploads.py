@@ -1,7 +1,7 @@
 """Raw ticket uploads: read every column as text by header name, then type them.
 
 An upload has the five required columns in any order and any number of extra columns. Two
-layouts exist: ``time`` holding a full ``yyyy-MM-dd HH:mm`` value, or a ``trip_date`` column
+layouts exist: ``time`` holding a full ``yyyy-MM-dd HH:mm`` value (seconds may follow), or a ``trip_date`` column
 plus ``time`` holding ``HH:mm``. Missing-value tokens are null in every column.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from farebox.config import REQUIRED_TICKET_COLUMNS
 from farebox.functions.columns import date_and_time, missing_to_null, text_to_number
 
-_FULL_TIME_RE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{1,2}:[0-9]{2})(:00)?\z"
+_FULL_TIME_RE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{1,2}:[0-9]{2}(?::[0-9]{2})?)\z"
 
 
 def read_upload_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
@@ -26,6 +26,18 @@ def read_upload_csv(spark: SparkSession, path: str, multi_line: bool = False) ->
             .csv(path))
 
 
+def read_upload_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet upload with the columns that its files really have, as stored: a declared schema would
+    make absent columns look present and drop extra ones."""
+    return spark.read.option("mergeSchema", "true").parquet(path)
+
+
+def as_text(raw: DataFrame) -> DataFrame:
+    """Every column as text."""
+    typed = [name for name, kind in raw.dtypes if kind != "string"]
+    return raw.withColumns({name: F.col(f"`{name}`").cast("string") for name in typed}) if typed else raw
+
+
 def missing_required(columns: list[str]) -> list[str]:
     """Required column names absent from ``columns``, in the required order."""
     present = set(columns)
@@ -38,7 +50,7 @@ def upload_time(raw: DataFrame):
     if "trip_date" in raw.columns:
         return date_and_time(missing_to_null("trip_date"), time_text)
     return date_and_time(F.regexp_extract(time_text, _FULL_TIME_RE, 1),
-                         F.regexp_extract(time_text, _FULL_TIME_RE, 2))
+                         F.regexp_extract(time_text, _FULL_TIME_RE, 2), seconds=True)
 
 
 def type_upload(raw: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farebox.config import BookingRules
 from farebox.functions.columns import both_ends, date_and_time, null_nan
-from farebox.sources.sinks import is_file, path_exists
+from farebox.sources.sinks import is_file, list_complete, mark_complete
 from farebox.sources.tables import SCHEMAS
 
 
@@ -62,8 +62,9 @@ def hourly_totals_aggregate(stream: DataFrame) -> DataFrame:
 
 def _publisher(publish_dir: str):
     def publish(batch: DataFrame, batch_id: int) -> None:
-        path = f"{publish_dir.rstrip('/')}/batch={batch_id:012d}/attempt=a{uuid.uuid4().hex}"
-        batch.write.mode("errorifexists").parquet(path)
+        name = f"batch={batch_id:012d}/attempt=a{uuid.uuid4().hex}"
+        batch.write.mode("errorifexists").parquet(f"{publish_dir.rstrip('/')}/{name}")
+        mark_complete(batch.sparkSession, publish_dir, name)
     return publish
 
 
@@ -82,12 +83,10 @@ def start_totals(aggregate: DataFrame, checkpoint: str, publish_dir: str, name:
 
 def latest_totals(spark: SparkSession, publish_dir: str, schema: str) -> DataFrame:
     """The totals published by the newest micro-batch (empty before the first one)."""
-    if not path_exists(spark, publish_dir):
+    published = list_complete(spark, publish_dir)
+    if not published:
         return spark.createDataFrame([], schema)
-    published = spark.read.parquet(publish_dir)
-    newest = published.agg(F.max("batch")).scalar()
-    attempt = published.where(F.col("batch") == newest).agg(F.min("attempt")).scalar()
-    return published.where((F.col("batch") == newest) & (F.col("attempt") == attempt)).drop("batch", "attempt")
+    return spark.read.schema(schema).parquet(f"{publish_dir.rstrip('/')}/{published[-1]}")
 
 
 def od_totals_view(totals: DataFrame) -> DataFrame:
@@ -116,11 +115,15 @@ def read_booking_stream(spark: SparkSession, source: str, max_files_per_trigger:
     return _file_stream(spark, "booking_requests", source, max_files_per_trigger)
 
 
-def booking_ticket_stream(requests: DataFrame, prices: DataFrame, rules: BookingRules = BookingRules()) -> DataFrame:
+def booking_ticket_stream(requests: DataFrame, prices: DataFrame, rules: BookingRules = BookingRules(),
+                          pieces: int = 16) -> DataFrame:
     """Ticket rows for route bookings in a request stream. ``prices`` is a static table of
-    ``from_stop, to_stop, mean_fare`` (the snapshot the bookings are priced against)."""
+    ``from_stop, to_stop, mean_fare`` (the snapshot the bookings are priced against). Each corridor's
+    bookings are spread over ``pieces`` tasks, because skewed partitions of a stream are not split."""
     routes = requests.where(F.col("kind") == "route").dropDuplicates(["seq"])
-    priced = routes.join(prices, ["from_stop", "to_stop"], "left")
+    routes = routes.withColumn("_piece", F.pmod(F.xxhash64("seq"), F.lit(pieces)).cast("int"))
+    prices = prices.withColumn("_piece", F.explode(F.array(*map(F.lit, range(pieces)))))
+    priced = routes.join(prices, ["from_stop", "to_stop", "_piece"], "left")
     return priced.select(
         "seq", "from_stop", "to_stop",
         date_and_time(F.date_format("travel_date", "yyyy-MM-dd"), F.col("travel_time")).alias("time"),
