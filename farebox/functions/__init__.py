@@ -1,25 +1 @@
-"""Shared column expressions and ranked-list helpers."""
-
-from farebox.functions.columns import (
-    CORRIDOR,
-    both_ends,
-    date_and_time,
-    demand_tier,
-    missing_to_null,
-    null_nan,
-    request_id,
-    round_half_even,
-    route_name,
-    stamp_id,
-    sum_or_zero,
-    text_to_number,
-    traffic_tier,
-    within_time,
-)
-from farebox.functions.numbering import number_rows, top_ranked
-
-__all__ = [
-    "CORRIDOR", "both_ends", "date_and_time", "demand_tier", "missing_to_null", "null_nan",
-    "request_id", "round_half_even", "route_name", "stamp_id", "sum_or_zero", "text_to_number",
-    "traffic_tier", "within_time", "number_rows", "top_ranked",
-]
+"""Column expressions, ranked lists and joins shared by the operators."""
