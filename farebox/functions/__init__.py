@@ -1 +0,0 @@
-"""Column expressions, ranked lists and joins shared by the operators."""

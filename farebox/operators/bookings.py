@@ -189,12 +189,16 @@ def verify_ticket_scans(scans: DataFrame, issued: DataFrame, as_of: str | None =
 
 
 def lookup_tickets(scans: DataFrame, issued: DataFrame) -> DataFrame:
-    """Issued records for every distinct bare ticket id seen in scans; unknown ids are reported
-    with ``found`` false."""
-    ids = scans.where(F.col("payload").startswith("TKT")).select(F.col("payload").alias("ticket_id")).distinct()
+    """Issued records for every distinct bare ticket id seen in scans."""
+    return ticket_records(scans.where(F.col("payload").startswith("TKT"))
+                          .select(F.col("payload").alias("ticket_id")), issued)
+
+
+def ticket_records(ids: DataFrame, issued: DataFrame) -> DataFrame:
+    """Issued records for every distinct ``ticket_id``; unknown ids are reported with ``found`` false."""
     t = issued.select("ticket_id", F.lit(True).alias("_found"), "kind", "passenger_name",
                       "passenger_phone", "travel_date", "status")
-    return (ids.join(t, "ticket_id", "left")
+    return (ids.select("ticket_id").distinct().join(t, "ticket_id", "left")
             .select("ticket_id", F.coalesce("_found", F.lit(False)).alias("found"), "kind",
                     "passenger_name", "passenger_phone", "travel_date", "status"))
 
@@ -236,9 +240,10 @@ def booking_history(issued: DataFrame, phone: str | None = None, email: str | No
     if email is not None:
         h = h.where(F.col("passenger_email") == F.lit(email))
     h = h.withColumn("amount", F.when(F.col("kind") == "route", F.col("total_fare")).otherwise(F.col("fare_amount")))
+    h = h.select("seq", "ticket_id", "kind", "passenger_phone", "passenger_email", "booking_time",
+                 "travel_date", "amount", "status")
     numbered = number_rows(h, [F.col("booking_time").desc(), F.col("seq").desc()], "position")
-    return numbered.select("position", "seq", "ticket_id", "kind", "passenger_phone", "passenger_email",
-                           "booking_time", "travel_date", "amount", "status")
+    return numbered.select("position", *h.columns)
 
 
 def route_booking_revenue(route_bookings: DataFrame) -> DataFrame:

@@ -103,7 +103,9 @@ def unknown_updates(store: DataFrame, updates: DataFrame, hot_rows: int = DEFAUL
 def complaint_queue(store: DataFrame, status: str | None = None) -> DataFrame:
     """The admin list: optional status filter, newest first, with total and pending counts taken
     after the filter."""
-    kept = store if status is None else store.where(F.col("status") == F.lit(status))
+    kept = store.select("source", "seq", "complaint_id", "bus_number", "person_name", "category", "timestamp", "status")
+    if status is not None:
+        kept = kept.where(F.col("status") == F.lit(status))
     numbered = number_rows(kept, [F.col("timestamp").desc(), "source", "seq"], "position")
     # The totals read the numbered rows, which are already materialised.
     counts = numbered.agg(F.struct(F.count(F.lit(1)).alias("total"),

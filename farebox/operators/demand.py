@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.config import DemandTiers
+from farebox.config import DAY_PARTITION, DemandTiers
 from farebox.functions.columns import (
     CORRIDOR,
     both_ends,
@@ -29,10 +29,6 @@ from farebox.functions.columns import (
 from farebox.functions.numbering import number_rows, top_ranked
 
 
-# Name of the day column a ticket table may be partitioned by (the date of ``time``).
-DAY_PARTITION = "trip_day"
-
-
 def ticket_measures(tickets: DataFrame) -> DataFrame:
     """The five columns the analytics read, with NaN fares as null."""
     return tickets.select("from_stop", "to_stop", "time", "passenger_count",
@@ -138,7 +134,12 @@ def corridor_stats(tickets: DataFrame) -> DataFrame:
 
 def corridor_report(tickets: DataFrame, n: int | None = 50) -> DataFrame:
     """The ``n`` busiest corridors with their statistics, ranked."""
-    ranked = top_ranked(corridor_stats(tickets),
+    return busiest_corridors(corridor_stats(tickets), n)
+
+
+def busiest_corridors(stats: DataFrame, n: int | None = 50) -> DataFrame:
+    """The ``n`` busiest of the corridors in ``stats``, ranked."""
+    ranked = top_ranked(stats,
                         [F.col("total_passengers").desc(), "from_stop", "to_stop"], n)
     return ranked.select("rank", "from_stop", "to_stop", "total_passengers", "avg_passengers",
                          "std_passengers", "total_revenue", "avg_fare")
@@ -146,9 +147,13 @@ def corridor_report(tickets: DataFrame, n: int | None = 50) -> DataFrame:
 
 def corridor_summary(tickets: DataFrame) -> DataFrame:
     """Number of corridors and mean passengers per corridor, over all corridors."""
-    return corridors(tickets).agg(
-        F.count(F.lit(1)).alias("total_corridors"),
-        F.avg("pax").alias("avg_corridor_demand"))
+    return summary_of_corridors(corridor_stats(tickets))
+
+
+def summary_of_corridors(stats: DataFrame) -> DataFrame:
+    """Number of corridors in ``stats`` and their mean passengers."""
+    return stats.agg(F.count(F.lit(1)).alias("total_corridors"),
+                     F.avg("total_passengers").alias("avg_corridor_demand"))
 
 
 def origin_totals(tickets: DataFrame) -> DataFrame:

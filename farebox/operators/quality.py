@@ -13,6 +13,8 @@ many of its rows had raw missing numbers, so null and negative counts are sums o
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -138,7 +140,18 @@ def upload_preview(raw: DataFrame, n: int = 10) -> DataFrame:
     else:
         place = [F.col("_metadata.file_block_start").alias("_block"),
                  F.monotonically_increasing_id().alias("_row")]
-    located = raw.select("*", F.col("_metadata.file_path").alias("_file"), *place)
     order = ["_file", "_row"] if "row_index" in meta_fields else ["_file", "_block", "_row"]
+    files, read = sorted(raw.inputFiles()), 1
+    # Only the first files are read, twice as many each time they hold too few rows.
+    while read < len(files) and _in_files(raw, files[:read]).limit(n).count() < n:
+        read *= 2
+    located = _in_files(raw, files[:read]).select("*", F.col("_metadata.file_path").alias("_file"), *place)
     first = top_ranked(located, order, n, "row_number")
     return first.select("row_number", *raw.columns)
+
+
+def _in_files(raw: DataFrame, files: list[str]) -> DataFrame:
+    """The rows of some files. Spark leaves out the other files when it plans the scan. Slashes after
+    the scheme are ignored, as the listing writes ``file:///a`` where rows carry ``file:/a``."""
+    path = F.regexp_replace(F.col("_metadata.file_path"), "^([^/]*:)/*", "$1")
+    return raw.where(path.isin([re.sub("^([^/]*:)/*", r"\1", f) for f in files]))

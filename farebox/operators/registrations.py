@@ -135,11 +135,13 @@ def staff_accounts(decided: DataFrame) -> DataFrame:
 def registration_queue(decided: DataFrame, status: str | None = None) -> DataFrame:
     """The admin list: optional status filter, newest first; the total is counted after the
     filter, pending registrations before it."""
-    decided = reliable_checkpoint(decided)
-    pending_all = decided.agg(F.count_if(F.col("approval_status") == "pending")).scalar()
-    kept = decided if status is None else decided.where(F.col("approval_status") == F.lit(status))
-    numbered = number_rows(kept, [F.col("created_at").desc(), F.col("seq").desc()], "position")
-    total = numbered.agg(F.count(F.lit(1))).scalar()
-    return numbered.select("position", "registration_id", "username", "email", "approval_status",
+    wanted = F.lit(True) if status is None else F.col("approval_status").eqNullSafe(F.lit(status))
+    rows = decided.select("seq", "registration_id", "username", "email", "approval_status", "created_at",
+                          wanted.alias("_wanted"))
+    # Rows of the wanted status come first, so one numbering serves them and the count of all pending ones.
+    numbered = number_rows(rows, [F.col("_wanted").desc(), F.col("created_at").desc(), F.col("seq").desc()], "position")
+    total = numbered.agg(F.count_if("_wanted")).scalar()
+    pending_all = numbered.agg(F.count_if(F.col("approval_status") == "pending")).scalar()
+    return numbered.where("_wanted").select("position", "registration_id", "username", "email", "approval_status",
                            "created_at", total.cast("long").alias("queue_total"),
                            pending_all.cast("long").alias("all_pending"))

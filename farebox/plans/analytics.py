@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from farebox.config import DAY_PARTITION
 from farebox.operators import demand, profit, recommend, scenarios
 from farebox.sources.sinks import write_parquet, write_recommendations_json
 from farebox.sources.tables import read_table
@@ -88,10 +89,10 @@ def corridor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def corridor_report(spark: SparkSession, data_dir: str, n: int = 50,
                     output_dir: str | None = None) -> DataFrame:
     """The busiest corridors with statistics, plus the summary over all corridors."""
-    t = _tickets(spark, data_dir)
+    stats = reliable_checkpoint(demand.corridor_stats(_tickets(spark, data_dir)))
     out = output_dir or new_run_dir(spark, "corridor_report")
-    write_parquet(demand.corridor_summary(t), f"{out}/summary")
-    return write_parquet(demand.corridor_report(t, n), f"{out}/corridors")
+    write_parquet(demand.summary_of_corridors(stats), f"{out}/summary")
+    return write_parquet(demand.busiest_corridors(stats, n), f"{out}/corridors")
 
 
 def origin_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,13 +103,13 @@ def origin_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def tickets_in_time_range(spark: SparkSession, data_dir: str, start_time: str | None = None,
                           end_time: str | None = None) -> DataFrame:
     """Ticket rows with time inside optional inclusive bounds."""
-    return demand.filter_time_range(_tickets(spark, data_dir), start_time, end_time)
+    return demand.filter_time_range(_tickets(spark, data_dir), start_time, end_time).drop(DAY_PARTITION)
 
 
 def tickets_touching_stop(spark: SparkSession, data_dir: str,
                           stop: str = "Velora Bus Station") -> DataFrame:
     """Ticket rows that start or end at ``stop``."""
-    return demand.filter_stop(_tickets(spark, data_dir), stop)
+    return demand.filter_stop(_tickets(spark, data_dir), stop).drop(DAY_PARTITION)
 
 
 def stop_demand(spark: SparkSession, data_dir: str, min_demand: int = 0) -> DataFrame:

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.config import DAY_PARTITION
 from farebox.functions.joins import DEFAULT_HOT_ROWS
 from farebox.operators import bookings
 from farebox.session import new_run_dir
-from farebox.sources.sinks import append_parquet, write_parquet
-from farebox.sources.tables import read_table
+from farebox.sources.sinks import add_to_active, append_parquet, read_added, write_parquet
+from farebox.sources.tables import read_table, ticket_root
 
 
 def _issued(spark: SparkSession, data_dir: str, priced: bool = True, phone: str | None = None,
@@ -35,19 +36,26 @@ def _issued(spark: SparkSession, data_dir: str, priced: bool = True, phone: str
 def book_route_tickets(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                        ticket_table: str | None = None, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Price every route booking request against one snapshot of the ticket table, write the
-    booking records, and append one ticket row per booking to the ticket table folder."""
+    booking records, and append one ticket row per booking to the ticket table: the folder
+    ``ticket_table``, else the published table that the session's jobs read (a booking that it already
+    holds is not added again), else a folder of the run."""
     requests = read_table(spark, data_dir, "booking_requests")
     tickets = read_table(spark, data_dir, "tickets")
     out = output_dir or new_run_dir(spark, "book_route_tickets")
     records = write_parquet(bookings.book_route_tickets(requests, tickets, hot_rows=hot_rows), f"{out}/bookings")
-    append_parquet(bookings.booking_ticket_rows(records), ticket_table or f"{out}/ticket_appends")
+    rows, root = bookings.booking_ticket_rows(records), ticket_root(spark)
+    if ticket_table or not root:
+        append_parquet(rows, ticket_table or f"{out}/ticket_appends")
+        return records
+    added = read_added(spark, root)
+    add_to_active(rows if added is None else rows.join(added.select("seq"), "seq", "left_anti"), root)
     return records
 
 
 def tickets_with_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticket table with every route booking appended as a ticket row."""
     requests = read_table(spark, data_dir, "booking_requests")
-    tickets = read_table(spark, data_dir, "tickets")
+    tickets = read_table(spark, data_dir, "tickets").drop(DAY_PARTITION)
     return bookings.append_bookings(tickets, bookings.book_route_tickets(requests, tickets))
 
 
@@ -68,15 +76,21 @@ def verify_ticket_scans(spark: SparkSession, data_dir: str, as_of: str | None =
                                         _issued(spark, data_dir, priced=False), as_of)
 
 
-def lookup_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Issued records for the bare ticket ids seen in scans."""
-    return bookings.lookup_tickets(read_table(spark, data_dir, "ticket_scans"),
-                                   _issued(spark, data_dir, priced=False))
+def lookup_tickets(spark: SparkSession, data_dir: str, ticket_ids: list[str] | None = None) -> DataFrame:
+    """Issued records for ``ticket_ids``, or else for the bare ticket ids seen in scans."""
+    issued = _issued(spark, data_dir, priced=False)
+    if ticket_ids is None:
+        return bookings.lookup_tickets(read_table(spark, data_dir, "ticket_scans"), issued)
+    ids = spark.createDataFrame([(i,) for i in ticket_ids], "ticket_id string")
+    return bookings.ticket_records(ids, issued)
 
 
-def seat_availability(spark: SparkSession, data_dir: str, capacity: int = 50) -> DataFrame:
-    """Booked and free seats per bus, date and corridor."""
-    return bookings.seat_availability(read_table(spark, data_dir, "booking_requests"), capacity)
+def seat_availability(spark: SparkSession, data_dir: str, capacity: int = 50,
+                      trips_path: str | None = None) -> DataFrame:
+    """Booked and free seats per bus, date and corridor; with a Parquet table of trips at
+    ``trips_path``, for exactly those trips, booked or not."""
+    trips = None if trips_path is None else spark.read.parquet(trips_path)
+    return bookings.seat_availability(read_table(spark, data_dir, "booking_requests"), capacity, trips)
 
 
 def overbooked_trips(spark: SparkSession, data_dir: str, capacity: int = 50) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farebox.config import DAY_PARTITION
 from farebox.operators import demand
 from farebox.session import new_run_dir
 from farebox.sources.sinks import read_csv, write_csv
@@ -21,7 +22,7 @@ def export_corridors_csv(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def export_tickets_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every ticket row as CSV (time as ``yyyy-MM-dd HH:mm:ss``) and return the rows."""
-    tickets = read_table(spark, data_dir, "tickets")
+    tickets = read_table(spark, data_dir, "tickets").drop(DAY_PARTITION)
     path = output_dir or f"{new_run_dir(spark, 'export_tickets_csv')}/csv"
     write_csv(tickets, path)
     return tickets

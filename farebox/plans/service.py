@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.joins import DEFAULT_HOT_ROWS
 from farebox.operators import complaints, crew, demand, fleet, registrations
-from farebox.session import new_run_dir
+from farebox.session import new_run_dir, reliable_checkpoint
 from farebox.sources.sinks import append_parquet, path_exists, publish_table, read_active, write_parquet
 from farebox.sources.tables import read_table
 
@@ -41,6 +41,7 @@ def complaint_intake(spark: SparkSession, data_dir: str, output_dir: str | None
     requests and the complaint store."""
     enriched = complaints.enrich_complaints(_t(spark, data_dir, "complaint_requests"), _t(spark, data_dir, "crew"),
                                             hot_rows=hot_rows)
+    enriched = reliable_checkpoint(enriched)
     out = output_dir or new_run_dir(spark, "complaint_intake")
     write_parquet(complaints.quarantined(enriched), f"{out}/quarantine")
     return write_parquet(complaints.complaint_store(enriched, _t(spark, data_dir, "incidents")), f"{out}/store")
@@ -48,7 +49,7 @@ def complaint_intake(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def apply_complaint_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply admin updates to the complaint store; write unknown-id updates and the new store."""
-    store = _store(spark, data_dir)
+    store = reliable_checkpoint(_store(spark, data_dir))
     updates = _t(spark, data_dir, "complaint_updates")
     out = output_dir or new_run_dir(spark, "apply_complaint_updates")
     write_parquet(complaints.unknown_updates(store, updates), f"{out}/unknown_updates")
@@ -145,7 +146,7 @@ def registration_screening(spark: SparkSession, data_dir: str, existing_username
 
 def apply_registration_decisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply decisions; write unknown decisions, staff accounts and the updated registrations."""
-    screened = _screened(spark, data_dir)
+    screened = reliable_checkpoint(_screened(spark, data_dir))
     decisions = _t(spark, data_dir, "registration_decisions")
     out = output_dir or new_run_dir(spark, "apply_registration_decisions")
     write_parquet(registrations.unknown_decisions(screened, decisions), f"{out}/unknown_decisions")
@@ -165,9 +166,6 @@ def registration_queue(spark: SparkSession, data_dir: str, status: str | None =
     return registrations.registration_queue(_decided(spark, data_dir), status)
 
 
-
-
-
 def fleet_status_summary(spark: SparkSession, data_dir: str, silent_hours: int = 24) -> DataFrame:
     """Buses per latest status, with usable positions and silent buses."""
     return fleet.fleet_status_summary(fleet.fleet_snapshot(_t(spark, data_dir, "vehicle_positions")), silent_hours)

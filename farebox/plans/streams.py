@@ -15,12 +15,15 @@ from farebox.sources.sinks import list_complete, publish_table, read_active
 from farebox.sources.tables import read_table, table_path
 from farebox.streaming import totals
 
+#: Files in one micro-batch, so that a long backlog is worked off in steps.
+FILES_PER_BATCH = 1000
+
 
 def stream_od_totals(spark: SparkSession, data_dir: str, run_dir: str | None = None,
-                     source: str | None = None) -> DataFrame:
+                     source: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Corridor passenger and fare totals, kept current while ticket files arrive."""
     out = run_dir or new_run_dir(spark, "stream_od_totals")
-    stream = totals.read_ticket_stream(spark, source or table_path(data_dir, "tickets"))
+    stream = totals.read_ticket_stream(spark, source or table_path(data_dir, "tickets"), files_per_batch)
     q = totals.start_totals(totals.od_totals_aggregate(stream), f"{out}/checkpoint", f"{out}/published",
                             "od_totals")
     q.awaitTermination()
@@ -28,10 +31,10 @@ def stream_od_totals(spark: SparkSession, data_dir: str, run_dir: str | None = N
 
 
 def stream_hourly_totals(spark: SparkSession, data_dir: str, run_dir: str | None = None,
-                         source: str | None = None) -> DataFrame:
+                         source: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Hour-of-day passenger and fare totals, kept current while ticket files arrive."""
     out = run_dir or new_run_dir(spark, "stream_hourly_totals")
-    stream = totals.read_ticket_stream(spark, source or table_path(data_dir, "tickets"))
+    stream = totals.read_ticket_stream(spark, source or table_path(data_dir, "tickets"), files_per_batch)
     q = totals.start_totals(totals.hourly_totals_aggregate(stream), f"{out}/checkpoint", f"{out}/published",
                             "hourly_totals")
     q.awaitTermination()
@@ -39,7 +42,7 @@ def stream_hourly_totals(spark: SparkSession, data_dir: str, run_dir: str | None
 
 
 def stream_booking_to_tickets(spark: SparkSession, data_dir: str, run_dir: str | None = None,
-                              source: str | None = None) -> DataFrame:
+                              source: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Route bookings appended to the ticket table as booking requests stream in, priced against
     a snapshot of corridor mean fares taken when the job first starts. A later run with the same
     ``run_dir`` goes on where the last one stopped, at the same prices."""
@@ -49,7 +52,8 @@ def stream_booking_to_tickets(spark: SparkSession, data_dir: str, run_dir: str |
         publish_table(corridor_fares(read_table(spark, data_dir, "tickets"))
                       .withColumnRenamed("_mean_fare", "mean_fare"), snapshot)
     prices = read_active(spark, snapshot)
-    stream = totals.read_booking_stream(spark, source or table_path(data_dir, "booking_requests"))
+    stream = totals.read_booking_stream(spark, source or table_path(data_dir, "booking_requests"),
+                                        files_per_batch)
     rows = totals.booking_ticket_stream(stream, prices)
     q = totals.start_booking_appends(rows, f"{out}/checkpoint", f"{out}/ticket_appends")
     q.awaitTermination()

@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.config import DAY_PARTITION
 from farebox.operators import quality
-from farebox.operators.demand import DAY_PARTITION
 from farebox.session import new_run_dir
 from farebox.sources.sinks import publish_table, read_active, write_parquet
-from farebox.sources.tables import table_path
+from farebox.sources.tables import table_path, ticket_root
 from farebox.sources.uploads import as_text, missing_required, read_upload_csv, read_upload_parquet, type_upload
 
 
@@ -65,8 +65,8 @@ def upload_preview(spark: SparkSession, data_dir: str, n: int = 10, upload_path:
 def ingest_ticket_upload(spark: SparkSession, data_dir: str, upload_path: str | None = None,
                          table_root: str | None = None, partition_by_day: bool = False) -> DataFrame:
     """Check the required columns, write the quality report, type the rows and publish them as the
-    newest version of the ticket table (older versions are left in place). Fails, publishing
-    nothing, when a required column is absent. With ``partition_by_day`` the version is laid out
+    newest version of the ticket table (older versions are left in place): the one at ``table_root``,
+    else the one that the session's jobs read, else one in the run's own folder. Fails, publishing nothing, when a required column is absent. With ``partition_by_day`` the version is laid out
     by the date of ``time`` (column ``trip_day``), which time-range filters then prune."""
     raw = _raw(spark, data_dir, upload_path)
     missing = missing_required(raw.columns)
@@ -74,7 +74,7 @@ def ingest_ticket_upload(spark: SparkSession, data_dir: str, upload_path: str |
         raise ValueError(f"upload lacks required columns: {', '.join(missing)}; nothing published")
     out = new_run_dir(spark, "ingest_ticket_upload")
     write_parquet(quality.quality_report(raw), f"{out}/quality_report")
-    root = table_root or f"{out}/tickets"
+    root = table_root or ticket_root(spark) or f"{out}/tickets"
     typed = type_upload(raw)
     if partition_by_day:
         publish_table(typed.withColumn(DAY_PARTITION, F.to_date("time")), root, [DAY_PARTITION])

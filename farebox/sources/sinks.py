@@ -122,10 +122,37 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(files) and len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/"))
 
 
+def active_version(spark: SparkSession, table_root: str) -> str | None:
+    """Folder name of the newest complete version of a published table, None before the first one."""
+    versions = [name for name in list_complete(spark, table_root) if name.startswith("version=")]
+    return versions[-1] if versions else None
+
+
 def read_active(spark: SparkSession, table_root: str, schema: T.StructType | None = None) -> DataFrame:
-    """The newest complete version of a published table."""
-    versions = list_complete(spark, table_root)
-    if not versions:
+    """The newest complete version of a published table, without rows added to it later."""
+    version = active_version(spark, table_root)
+    if version is None:
         raise FileNotFoundError(f"no published version under {table_root}")
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(f"{table_root.rstrip('/')}/{versions[-1]}")
+    return reader.parquet(f"{table_root.rstrip('/')}/{version}")
+
+
+def _additions(version: str | None) -> str:
+    return f"added-to={(version or 'first').removeprefix('version=')}"
+
+
+def add_to_active(df: DataFrame, table_root: str) -> None:
+    """Add ``df`` to the newest version of a published table. Readers see all of its rows or none, and
+    the next version starts without them. Before the first version the rows belong to the table that
+    it will replace."""
+    version = active_version(df.sparkSession, table_root)
+    name = f"{_additions(version)}/part={new_version()}"
+    df.write.mode("errorifexists").parquet(f"{table_root.rstrip('/')}/{name}")
+    mark_complete(df.sparkSession, table_root, name)
+
+
+def read_added(spark: SparkSession, table_root: str) -> DataFrame | None:
+    """The rows added to the newest version of a published table, None if there are none."""
+    prefix = _additions(active_version(spark, table_root)) + "/"
+    names = [name for name in list_complete(spark, table_root) if name.startswith(prefix)]
+    return spark.read.parquet(*[f"{table_root.rstrip('/')}/{name}" for name in names]) if names else None

@@ -2,13 +2,20 @@
 
 A table ``name`` lives at ``<data_dir>/<name>.parquet`` (a file or a folder of files). Reading
 with the declared schema skips schema inference on large folders and pins every column type.
+
+Tickets may instead come from a published table, see ``ticket_root``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from farebox.config import DAY_PARTITION
+from farebox.functions.columns import text_to_number
+from farebox.sources.sinks import active_version, read_active, read_added
+
 S, L, D, TS, DT, B = (T.StringType(), T.LongType(), T.DoubleType(), T.TimestampNTZType(),
                       T.DateType(), T.BooleanType())
 
@@ -55,5 +62,45 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of ``data_dir`` with its fixed schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one table of ``data_dir`` with its fixed schema. If the session names a published ticket
+    table, ``tickets`` is its newest version with the bookings added since."""
+    root = ticket_root(spark) if name == "tickets" else None
+    if root is None:
+        return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    if active_version(spark, root) is None:
+        tickets = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    else:
+        tickets = _with_ticket_types(read_active(spark, root))
+    added = read_added(spark, root)
+    if added is None:
+        return tickets
+    added = _with_ticket_types(added)
+    if DAY_PARTITION in tickets.columns:
+        added = added.withColumn(DAY_PARTITION, F.to_date("time"))
+    return tickets.unionByName(added)
+
+
+TICKET_TABLE_CONF = "spark.farebox.ticketTable"
+
+
+def ticket_root(spark: SparkSession) -> str | None:
+    """Folder of the published ticket table that uploads replace, bookings extend and all ticket jobs
+    read: the session setting ``spark.farebox.ticketTable``. Unset, jobs read the table of their
+    data folder. Until the first upload is published, that table is also what the setting stands for."""
+    return spark.conf.get(TICKET_TABLE_CONF, None)
+
+
+def _with_ticket_types(stored: DataFrame) -> DataFrame:
+    """The ticket columns with their declared types, absent ones as null. Uploads keep their extra
+    columns as text, so a distance has to be read as a number here."""
+    def typed(field: T.StructField):
+        if field.name not in stored.columns:
+            return F.lit(None).cast(field.dataType).alias(field.name)
+        kind = stored.schema[field.name].dataType
+        if kind == field.dataType:
+            return F.col(field.name)
+        value = text_to_number(field.name) if kind == S and field.dataType in (L, D) else F.col(field.name)
+        return value.try_cast(field.dataType).alias(field.name)
+
+    day = [DAY_PARTITION] if DAY_PARTITION in stored.columns else []
+    return stored.select(*map(typed, SCHEMAS["tickets"].fields), *day)
