@@ -110,10 +110,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose id names their group of near duplicates, with all their columns.
-    Groups without any id keep their rows."""
-    found = near_duplicates(docs, id_col, text_col)
-    gone = found.where(F.col("component_id").isNotNull()
-                       & ~F.col(id_col).eqNullSafe(F.col("component_id"))) \
-        .select(F.col(id_col).alias("_gone_id")).distinct()
-    return docs.join(gone, docs[id_col].eqNullSafe(gone["_gone_id"]), "left_anti")
+    """One document of each group of near duplicates, the one with the smallest id, with all its columns.
+
+    A document is an id with its text, so different texts that share an id are judged apart; of those in
+    one group, and of documents without an id in a group that has none, an arbitrary but fixed one stays.
+    Rows that repeat both id and text stay or go together."""
+    key = F.unhex(F.sha2(F.concat(F.coalesce(F.col(id_col).cast("string"), F.lit("")), F.lit("\n"),
+                                  F.coalesce(F.col(text_col), F.lit(""))), 256))
+    # Named by a struct, the smallest name of a group tells which document stays: ids first, null last.
+    named = docs.select(F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"),
+                                 key.alias("key")).alias("row"), F.col(text_col).alias("text"))
+    gone = near_duplicates(named, "row", "text").where(F.col("row.key") != F.col("component_id.key")) \
+        .select(F.col("row.key").alias("_gone")).distinct()
+    return docs.join(gone, key == gone["_gone"], "left_anti")

@@ -105,6 +105,20 @@ def test_fingerprint_does_not_depend_on_how_much_is_read_at_once(monkeypatch):
     assert simhash.fingerprint(text) == whole
 
 
+def test_one_document_of_each_near_group_stays_even_if_ids_repeat(spark):
+    own, shared = words(3, 400), words(4, 4000)
+    near = [*shared[:2000], "changed", *shared[2001:]]
+    assert (simhash.fingerprint(" ".join(shared)) ^ simhash.fingerprint(" ".join(near))).bit_count() <= 3
+    own, shared, near = map(" ".join, (own, shared, near))
+    rows = [(1, own), (1, shared), (0, near), (None, shared), (None, None), (None, ""), (2, "alone in its group")]
+    table = spark.createDataFrame([(i, t, None, None, None, "clash", "clash") for i, t in rows], DOC)
+    kept = simhash.drop_near_duplicates(table)
+    assert kept.columns == table.columns
+    # Null and empty texts without an id are the same document, so both rows stay.
+    assert sorted((r["doc_id"] or -1, r["text"] or "") for r in kept.collect()) == sorted(
+        [(1, own), (-1, near), (-1, ""), (-1, ""), (2, "alone in its group")])
+
+
 def test_mix_takes_each_source_near_its_target(spark, monkeypatch):
     monkeypatch.setattr(mixing, "ROWS_AT_ONCE", 300)
     rows = [(i, " ".join(["w"] * (1 + i % 40)), ["a", "b", "c", None][min(3, i % 13)]) for i in range(3000)]
