@@ -57,6 +57,14 @@ class MeanFareCostModel:
     fixed: float = 500.0
 
 
+@dataclass(frozen=True)
+class OperatingCost:
+    """Cost of the trips really run: ``per_km`` of route distance plus ``per_trip``."""
+
+    per_km: float = 8.0
+    per_trip: float = 500.0
+
+
 @dataclass(frozen=True)
 class FareSlabs:
     """Distance slabs of the bookable fare: (upper km bound inclusive, fare), then a per-km

@@ -147,6 +147,18 @@ def issued_tickets(route_bookings: DataFrame, fare_tickets: DataFrame) -> DataFr
     return routes.unionByName(fares)
 
 
+RECORD_COLUMNS = ("ticket_id", "kind", "seq", "from_stop", "to_stop", "bus_number", "seats", "seat_numbers",
+                  "passenger_name", "passenger_phone", "passenger_email", "travel_date", "travel_time",
+                  "amount", "distance_km", "payment_method", "booking_time", "valid_until", "status", "qr_data")
+
+
+def full_ticket_records(route_bookings: DataFrame, fare_tickets: DataFrame) -> DataFrame:
+    """Everything known about each issued ticket of both kinds; what a kind does not have is null."""
+    routes = route_bookings.withColumns({"kind": F.lit("route"), "amount": F.col("total_fare")})
+    fares = fare_tickets.where("accepted").withColumns({"kind": F.lit("fare"), "amount": F.col("fare_amount")})
+    return routes.unionByName(fares, allowMissingColumns=True).select(*RECORD_COLUMNS)
+
+
 def scan_ticket_id(payload="payload"):
     """The ticket id a scan carries: the text field ``ticket_id`` of a JSON object, else the
     whole payload when it starts with ``TKT``, else null."""

@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.config import DAY_PARTITION
-from farebox.operators import demand, profit, recommend, scenarios
+from farebox.operators import demand, forecast, profit, recommend, scenarios, stop_names
 from farebox.sources.sinks import write_parquet, write_recommendations_json
 from farebox.sources.tables import read_table
 from farebox.session import new_run_dir, reliable_checkpoint
@@ -294,3 +294,22 @@ def stop_demand_comparison(spark: SparkSession, data_dir: str,
 def corridor_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passengers and fares per corridor and hour of day, with each hour's share."""
     return demand.corridor_hourly_profile(_tickets(spark, data_dir))
+
+
+def match_stop_names(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Match every stop spelling in tickets to the stop list; write the ticket table with the listed names
+    and the spellings that no or several listed stops fit."""
+    tickets, out = _tickets(spark, data_dir), output_dir or new_run_dir(spark, "match_stop_names")
+    matches = write_parquet(stop_names.match_stop_names(tickets, read_table(spark, data_dir, "stops")), f"{out}/matches")
+    write_parquet(stop_names.repair_stop_names(tickets, matches), f"{out}/tickets")
+    write_parquet(matches.where("matched_stop IS NULL"), f"{out}/unmatched")
+    return matches
+
+
+def corridor_demand_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Forecast daily passengers per corridor for the coming week; write the test error on the last known
+    week beside that of repeating the week before."""
+    out = output_dir or new_run_dir(spark, "corridor_demand_forecast")
+    result = write_parquet(forecast.corridor_demand_forecast(_tickets(spark, data_dir)), f"{out}/forecast")
+    write_parquet(forecast.forecast_error(result), f"{out}/test_error")
+    return result.drop("week_before")

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.config import DAY_PARTITION
+from farebox.functions.columns import request_id
 from farebox.functions.joins import DEFAULT_HOT_ROWS
-from farebox.operators import bookings
+from farebox.operators import bookings, passengers
 from farebox.session import new_run_dir
 from farebox.sources.sinks import add_to_active, append_parquet, read_added, write_parquet
 from farebox.sources.tables import read_table, ticket_root
@@ -110,3 +111,23 @@ def route_booking_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_table(spark, data_dir, "booking_requests")
     tickets = read_table(spark, data_dir, "tickets")
     return bookings.route_booking_revenue(bookings.book_route_tickets(requests, tickets))
+
+
+def ticket_record(spark: SparkSession, data_dir: str, ticket_id: str | None = None) -> DataFrame:
+    """The full record of the ticket ``ticket_id`` (no row if there is none), or of every issued ticket.
+    For one ticket only the history of its corridor is read."""
+    requests = read_table(spark, data_dir, "booking_requests")
+    if ticket_id is not None:
+        requests = requests.where(request_id("TKT") == F.lit(ticket_id))
+    routes = bookings.book_route_tickets(requests, read_table(spark, data_dir, "tickets"),
+                                         requested_corridors_only=ticket_id is not None)
+    return bookings.full_ticket_records(routes, bookings.issue_fare_tickets(requests))
+
+
+def passenger_accounts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """One row per passenger over all phones and email addresses they book with; writes which account
+    each ticket belongs to."""
+    out = output_dir or new_run_dir(spark, "passenger_accounts")
+    issued = write_parquet(_issued(spark, data_dir), f"{out}/issued")
+    tickets = write_parquet(passengers.ticket_accounts(issued), f"{out}/ticket_accounts")
+    return passengers.passenger_accounts(tickets)

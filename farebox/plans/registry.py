@@ -1,58 +1,14 @@
-"""Every job by name, for the command line and the tests."""
+"""Every job by name, for the command line and the tests: the public functions of the job modules."""
 
 from __future__ import annotations
 
-from farebox.plans import analytics
+from inspect import getmembers, isfunction
+
+from farebox.plans import analytics, bookings, exports, service, streams, trips, uploads
 
 JOBS = {
-    name: getattr(analytics, name)
-    for name in (
-        "od_matrix", "corridor_demand_tiers", "hourly_demand", "peak_hours", "network_summary",
-        "od_heatmap", "od_matrix_report", "corridor_stats", "corridor_summary", "corridor_report",
-        "origin_totals", "tickets_in_time_range", "tickets_touching_stop", "stop_demand",
-        "stop_demand_for_window", "stop_peak_hour", "corridor_lines", "stop_demand_map",
-        "distinct_stops", "dataset_stats", "profitability_report", "profitability_summary",
-        "profitable_routes", "loss_making_routes", "route_profitability_per_passenger",
-        "route_economics", "route_fare_catalog", "dashboard_kpis", "whatif_scenarios",
-        "scenario_verdict", "scenario_projection_weighted", "recommend_fare",
-        "recommend_frequency", "recommend_capacity", "route_recommendations",
-        "recommendation_summary",
-    )
+    name: job
+    for module in (analytics, uploads, bookings, trips, service, exports, streams)
+    for name, job in getmembers(module, isfunction)
+    if job.__module__ == module.__name__ and not name.startswith("_")
 }
-
-from farebox.plans import uploads
-
-JOBS.update({name: getattr(uploads, name) for name in (
-    "required_columns_check", "null_profile", "negative_counts", "duplicate_count",
-    "invalid_time_count", "upload_quality_report", "upload_preview", "ingest_ticket_upload",
-)})
-
-from farebox.plans import bookings
-
-JOBS.update({name: getattr(bookings, name) for name in (
-    "book_route_tickets", "tickets_with_bookings", "issue_fare_tickets", "verify_ticket_scans",
-    "lookup_tickets", "seat_availability", "overbooked_trips", "booking_history",
-)})
-
-from farebox.plans import service
-
-JOBS.update({name: getattr(service, name) for name in (
-    "enrich_complaints", "complaint_intake", "apply_complaint_updates", "complaint_queue",
-    "crew_scorecard", "crew_for_bus", "driver_trip_schedule", "duty_roster", "fleet_snapshot",
-    "search_vehicles", "nearest_vehicle_to_stop", "insert_missing_stops", "registration_screening",
-    "apply_registration_decisions", "approved_staff_accounts", "registration_queue",
-)})
-
-from farebox.plans import exports, streams
-
-JOBS.update({name: getattr(exports, name) for name in ("export_corridors_csv", "export_tickets_csv")})
-JOBS.update({name: getattr(streams, name) for name in (
-    "stream_od_totals", "stream_hourly_totals", "stream_booking_to_tickets")})
-
-JOBS.update({
-    "stop_demand_comparison": analytics.stop_demand_comparison,
-    "corridor_hourly_profile": analytics.corridor_hourly_profile,
-    "route_booking_revenue": bookings.route_booking_revenue,
-})
-
-JOBS["fleet_status_summary"] = service.fleet_status_summary

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.config import DAY_PARTITION
-from farebox.operators import quality
+from farebox.functions.columns import both_ends, null_nan
+from farebox.operators import bookings, quality
 from farebox.session import new_run_dir
-from farebox.sources.sinks import publish_table, read_active, write_parquet
-from farebox.sources.tables import table_path, ticket_root
+from farebox.sources.sinks import add_to_active, publish_table, read_active, read_added, write_parquet
+from farebox.sources.tables import read_table, table_path, ticket_root
 from farebox.sources.uploads import as_text, missing_required, read_upload_csv, read_upload_parquet, type_upload
 
 
@@ -81,3 +82,25 @@ def ingest_ticket_upload(spark: SparkSession, data_dir: str, upload_path: str |
         return read_active(spark, root).select(*typed.columns)
     publish_table(typed, root)
     return read_active(spark, root)
+
+
+def refresh_ticket_table(spark: SparkSession, data_dir: str, upload_path: str | None = None,
+                         table_root: str | None = None) -> DataFrame:
+    """The daily refresh: publish the upload as the ticket table, add every route booking to it once, priced
+    against the uploaded rows, and report demand per corridor from the table just written. The table is
+    the one at ``table_root``, else the one that the session's jobs read, else one of the run. Fails with the
+    old table in place when the upload lacks a required column."""
+    root = table_root or ticket_root(spark) or f"{new_run_dir(spark, 'refresh_ticket_table')}/tickets"
+    uploaded = ingest_ticket_upload(spark, data_dir, upload_path, root)
+    booked = bookings.book_route_tickets(read_table(spark, data_dir, "booking_requests"), uploaded)
+    add_to_active(bookings.booking_ticket_rows(booked), root)
+
+    def rows(table: DataFrame, is_upload: bool) -> DataFrame:
+        return table.where(both_ends()).select("from_stop", "to_stop", "passenger_count", null_nan("fare").alias("fare"),
+                                               F.lit(is_upload).alias("uploaded"))
+
+    both = rows(read_active(spark, root), True).unionByName(rows(read_added(spark, root), False))
+    return both.groupBy("from_stop", "to_stop").agg(
+        F.count_if("uploaded").alias("uploaded_rows"), F.count_if(~F.col("uploaded")).alias("booked_rows"),
+        F.coalesce(F.sum("passenger_count"), F.lit(0)).alias("passenger_count"),
+        F.coalesce(F.sum("fare"), F.lit(0.0)).alias("fare"))

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from farebox.config import DAY_PARTITION
 from farebox.functions.columns import text_to_number
-from farebox.sources.sinks import active_version, read_active, read_added
+from farebox.sources.sinks import active_version, read_active, read_added, read_csv
 
 S, L, D, TS, DT, B = (T.StringType(), T.LongType(), T.DoubleType(), T.TimestampNTZType(),
                       T.DateType(), T.BooleanType())
@@ -53,6 +53,13 @@ SCHEMAS: dict[str, T.StructType] = {
                                       ("decision", S), ("note", S)),
     "vehicle_positions": _schema(("bus_number", S), ("route", S), ("status", S), ("lat", D),
                                  ("lng", D), ("reported_at", TS)),
+    "routes": _schema(("route_code", S), ("name", S), ("from_stop", S), ("to_stop", S), ("distance_km", D),
+                      ("duration_min", L), ("status", S)),
+    "buses": _schema(("bus_number", S), ("capacity", L), ("bus_type", S), ("status", S)),
+    "trips": _schema(("trip_id", L), ("departure", TS), ("bus_number", S), ("route_code", S),
+                     ("driver_id", S), ("conductor_id", S), ("status", S)),
+    "seat_requests": _schema(("seq", L), ("requested_at", TS), ("trip_id", L), ("passenger_phone", S),
+                             ("seats", L)),
 }
 
 
@@ -104,3 +111,8 @@ def _with_ticket_types(stored: DataFrame) -> DataFrame:
 
     day = [DAY_PARTITION] if DAY_PARTITION in stored.columns else []
     return stored.select(*map(typed, SCHEMAS["tickets"].fields), *day)
+
+
+def read_exported_tickets(spark: SparkSession, path: str) -> DataFrame:
+    """Read a ticket export back with the ticket schema."""
+    return read_csv(spark, path, SCHEMAS["tickets"])

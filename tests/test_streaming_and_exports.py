@@ -12,6 +12,7 @@ from farebox.operators import bookings, demand
 from farebox.plans import exports
 from farebox.sources.sinks import read_csv, write_csv, write_parquet
 from farebox.streaming import totals
+from farebox.sources.tables import read_exported_tickets
 
 
 def _run_od(spark, src, out):
@@ -67,7 +68,7 @@ def test_csv_round_trip_keeps_text(spark, scratch_dir):
             ("line\nbreak", "", None, None, None), (None, "x", "2025-01-01 08:00:00", 3, 1e20)]
     t = tickets(spark, rows)
     write_csv(t, f"{scratch_dir}/csv")
-    back = exports.read_exported_tickets(spark, f"{scratch_dir}/csv")
+    back = read_exported_tickets(spark, f"{scratch_dir}/csv")
     assert_same_rows(back.toPandas(), t.toPandas(), "tickets csv")
     od = demand.od_matrix(t).select("from_stop", "to_stop", "passenger_count", "fare")
     write_csv(od, f"{scratch_dir}/od")
