@@ -160,9 +160,17 @@ def fit_language(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
         return pd.Series([w[np.linspace(0, len(w) - 1, min(len(w), windows_each)).astype(int)].tobytes()
                           for w in cut])
 
-    usable = docs.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0)).select(
-        F.xxhash64(id_col).alias("place"), F.col(lang_col).alias("lang"), some_windows(text_col).alias("windows"))
-    rows = sorted(map(tuple, usable.orderBy("place", "lang", "windows").limit(sample_rows).collect()))
+    known = docs.where(F.col(lang_col).isNotNull()).withColumn("_place", F.xxhash64(id_col))
+    # Only the lowest hashes leave their tasks: twice as many rows as needed, more if too few have text.
+    share = 2 * sample_rows / max(1, known.count())
+    while True:
+        low = known if share >= 1 else known.where(F.col("_place") < F.lit(int(share * 2 ** 64) - 2 ** 63))
+        usable = low.where(F.length(text_col) > 0).select(
+            F.col("_place").alias("place"), F.col(lang_col).alias("lang"), some_windows(text_col).alias("windows"))
+        rows = sorted(map(tuple, usable.orderBy("place", "lang", "windows").limit(sample_rows).collect()))
+        if len(rows) == sample_rows or share >= 1:
+            break
+        share *= 4
     languages = sorted({r[1] for r in rows})
     if not languages:
         return LanguageModel([], {}, {}, np.zeros((1, 0), np.float32))

@@ -284,6 +284,15 @@ def test_network_gradients_match_finite_differences():
         assert grads[name][at] == pytest.approx((sides[0] - sides[1]) / 2e-3, rel=0.02, abs=2e-3)
 
 
+def test_language_sample_is_the_same_however_large_the_table(spark, monkeypatch):
+    """The sample holds the documents with the lowest hashed ids, also when most have no text."""
+    docs = spark.range(3000).selectExpr("id AS doc_id", "if(id % 50 = 0, concat('word ', id), '') AS text", "'en' AS lang")
+    lowest = docs.where("text <> ''").orderBy(F.xxhash64("doc_id")).limit(20).collect()
+    monkeypatch.setattr(language, "train", lambda windows, labels, languages: windows)
+    found = {bytes(w).decode().strip() for w in language.fit_language(docs, sample_rows=20)}
+    assert found == {r.text for r in lowest}
+
+
 def test_toxic_texts_of_several_kinds(spark):
     """Two made-up languages with insults of their own; each toxic text has some of them."""
     rng = np.random.default_rng(6)
