@@ -52,8 +52,27 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     return keys
 
 
+def split_paragraphs(text: str, min_words: int) -> Iterator[tuple[int, int, int, list[bytes]]]:
+    """``line, start, length, words`` of every line of at least ``min_words`` words and of every run of
+    shorter lines that has as many together."""
+    start, short, first = 0, [], None
+    for place, line in enumerate([*text.split("\n"), None]):
+        words = [] if line is None else line.encode("utf-8", "surrogatepass").lower().split()
+        if line is None or len(words) >= min_words:
+            if len(short) >= min_words:
+                yield first[0], first[1], end - first[1], short
+            if line is None:
+                return
+            yield place, start, len(line), words
+            short, first = [], None
+        elif words:
+            first, end = first or (place, start), start + len(line)
+            short += words
+        start += len(line) + 1
+
+
 def find_paragraphs(docs: DataFrame, min_words: int, shingle_words: int, id_col: str, text_col: str) -> DataFrame:
-    """Every paragraph (line) of at least ``min_words`` words: ``id, paragraph`` (its place from 0),
+    """Every paragraph of at least ``min_words`` words: ``id, paragraph`` (its first line, from 0),
     ``start, length`` in characters, ``words`` (lower-cased A-Z, one blank between them), ``hash`` of
     these and the band ``keys``."""
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -62,15 +81,11 @@ def find_paragraphs(docs: DataFrame, min_words: int, shingle_words: int, id_col:
         for batch in batches:
             at, out = [], []
             for row, text in enumerate(batch.column(1)):
-                start = 0
-                for place, line in enumerate((text.as_py() or "").split("\n")):
-                    words = line.encode("utf-8", "surrogatepass").lower().split()
-                    if len(words) >= min_words:
-                        joined = b" ".join(words)
-                        at.append(row)
-                        out.append((place, start, len(line), joined, xxhash.xxh3_64_intdigest(joined),
-                                    band_keys(shingle_hashes(words, shingle_words))))
-                    start += len(line) + 1
+                for place, start, length, words in split_paragraphs(text.as_py() or "", min_words):
+                    joined = b" ".join(words)
+                    at.append(row)
+                    out.append((place, start, length, joined, xxhash.xxh3_64_intdigest(joined),
+                                band_keys(shingle_hashes(words, shingle_words))))
             place, start, length, joined, hashes, keys = zip(*out) if out else [()] * 6
             keys = np.concatenate(keys) if keys else np.zeros(0, np.uint64)
             yield pa.RecordBatch.from_arrays([
@@ -138,7 +153,8 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = 50, shingle_words: int
     length`` (where it is, in characters), ``keep_id, keep_paragraph`` (the one of its group that
     stays: the smallest id and place), ``group_size`` and ``removed``.
 
-    Paragraphs are lines of at least ``min_words`` words; case (A-Z) and white space do not matter.
+    Paragraphs are lines of at least ``min_words`` words, and runs of shorter lines that have as many
+    together; case (A-Z) and white space do not matter.
     They are linked at a Jaccard similarity of ``similarity`` over runs of ``shingle_words`` words.
     Null and empty texts have no paragraphs, repeated rows are copies of each other, other columns are
     ignored, and an empty table gives an empty result. A 64-bit hash stands for a paragraph's words."""
