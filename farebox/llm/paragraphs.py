@@ -1,4 +1,4 @@
-"""Repeated passages across documents: paragraphs that are near copies of each other.
+"""Repeated passages across documents: paragraphs that are near copies of each other, and equal runs of words.
 
 Every paragraph gets a MinHash signature over its word shingles, cut into bands. Paragraphs that agree
 in a band meet, their exact Jaccard similarity decides, and linked paragraphs form a group of which one
@@ -13,10 +13,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.components import connected_components
+from farebox.llm.runs import repeated_runs
 from farebox.session import new_run_dir, reliable_checkpoint
 
 #: With these, 998 in 1000 pairs at a similarity of 0.8 share a band, and 4 in 10 at 0.5.
@@ -147,6 +148,25 @@ def compare_meetings(members: DataFrame, shingle_words: int, similarity: float)
     return members.select("meeting", "hash", "words").mapInArrow(compare, "u long, v long")
 
 
+def repeated_passages(docs: DataFrame, min_words: int = 50, shingle_words: int = 5, similarity: float = 0.8,
+                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """All that documents share: near copies of paragraphs (see ``repeated_paragraphs``) and, with the same
+    columns, equal runs of at least ``min_words`` words wherever they begin and end (see
+    ``runs.repeated_runs``), unless a paragraph's row already says the same of them.
+
+    Rows may overlap. Whatever is removed has an earlier occurrence, so one always stays."""
+    alike = repeated_paragraphs(docs, min_words, shingle_words, similarity, id_col, text_col)
+    equal = repeated_runs(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), min_words)
+    both = (alike.withColumn("whole", F.lit(True))
+            .unionByName(equal.withColumnRenamed("id", id_col).withColumn("whole", F.lit(False))))
+    before = Window.partitionBy(id_col).orderBy("start").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    stop = F.col("start") + F.col("length")
+    covered = F.greatest(F.max(F.when(F.col("whole") & F.col("removed"), stop)).over(before),
+                         F.when(~F.col("removed"), F.max(F.when(F.col("whole"), stop)).over(before)))
+    return both.withColumn("covered", F.coalesce(covered, F.lit(-1))).where(F.col("whole") | (F.col("covered") < stop)) \
+        .drop("whole", "covered")
+
+
 def repeated_paragraphs(docs: DataFrame, min_words: int = 50, shingle_words: int = 5, similarity: float = 0.8,
                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row for every paragraph that has a copy or near copy elsewhere: ``id_col, paragraph, start,

@@ -48,7 +48,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words and more that documents share, and which occurrences to remove."""
-    return paragraphs.repeated_paragraphs(table(spark, data_dir, "documents"))
+    return paragraphs.repeated_passages(table(spark, data_dir, "documents"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

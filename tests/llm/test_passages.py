@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from farebox.llm import paragraphs
+from farebox.llm import paragraphs, runs
 
 
 def words(seed: int, n: int) -> list[str]:
@@ -24,3 +24,45 @@ def test_near_copies_over_several_short_lines(spark):
         (1, 0, 1, False), (2, 1, 1, True)}
     text = dict(rows)
     assert all(len(text[r["doc_id"]][r["start"]:r["start"] + r["length"]].split()) == 160 for r in found)
+
+
+def test_equal_runs_are_found_wherever_they_begin(spark):
+    shared, own = words(10, 50), [words(20 + i, 400) for i in range(6)]
+    texts = {
+        1: " ".join([*own[0][:170], *shared, *own[0][170:]]),  # inside a long line
+        2: lines([*own[1][:33], *shared, *own[1][33:]], 31),  # over line breaks
+        3: " ".join([*own[2], *shared[:49]]),  # a word too short
+        4: "é " + "\n\n".join([" ".join(own[3]), " ".join(shared).upper()]),
+        5: "again " * 120, 6: "once " * 60, 7: None, 8: " ".join(own[5])}
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = paragraphs.repeated_passages(table).collect()
+    part = lambda r: texts[r["doc_id"]][r["start"]:r["start"] + r["length"]].lower().split()
+    assert {(r["doc_id"], r["keep_id"], r["group_size"], r["removed"]) for r in found if r["doc_id"] < 5} == {
+        (1, 1, 3, False), (2, 1, 3, True), (4, 1, 3, True)}
+    assert all(part(r) == shared for r in found if r["doc_id"] < 5)
+    # A text that repeats itself keeps the first run and loses what follows it.
+    assert sorted((len(part(r)), r["removed"]) for r in found if r["doc_id"] >= 5) == [(50, False), (70, True)]
+
+
+def test_every_run_is_covered_as_by_brute_force(spark):
+    rng = np.random.default_rng(5)
+    source = words(40, 300)
+    texts = []
+    for i in range(40):
+        text = words(50 + i, 100)
+        for _ in range(3):
+            a, n = rng.integers(0, 250), rng.integers(5, 40)
+            text += source[a:a + n] + words(int(rng.integers(1000, 9999)), 5)
+        texts.append(text)
+    places = {}
+    for i, text in enumerate(texts):
+        for k in range(len(text) - 11):
+            places.setdefault(tuple(text[k:k + 12]), []).append((i, k))
+    expected = {(i, k + j) for same in places.values() if len(same) > 1 for i, k in same for j in range(12)}
+    table = spark.createDataFrame([(i, lines(t, 17)) for i, t in enumerate(texts)], "id long, text string")
+    covered = set()
+    for r in runs.repeated_runs(table, 12).collect():
+        before = len(lines(texts[r["id"]], 17)[:r["start"]].split())
+        size = len(lines(texts[r["id"]], 17)[r["start"]:r["start"] + r["length"]].split())
+        covered |= {(r["id"], before + j) for j in range(size)}
+    assert covered == expected and len(expected) > 500
