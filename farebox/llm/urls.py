@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from farebox.session import reliable_checkpoint
 
+#: Wildcards for values with and without pages that rules judge. No path segment has a slash.
+JUDGED, UNJUDGED = "/judged", "/unjudged"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -50,7 +52,8 @@ def template_verdicts(paths: DataFrame, depth: int = 4, usual: float = 5.0, sure
 
     From the first segment down to ``depth``, the values below a parent become a wildcard if they
     have fewer than ``usual`` pages each on average, and those whose share of blocked pages does not
-    differ from the parent's (two-proportion test at 95 %) are merged."""
+    differ from the parent's (two-proportion test at 95 %) are merged. Values without judged pages have a
+    wildcard of their own, so that what rules say of other values never decides on them."""
     tree = reliable_checkpoint(paths.withColumn("template", F.col("segments")))
     for level in range(depth):
         at = F.get("template", F.lit(level))
@@ -66,10 +69,10 @@ def template_verdicts(paths: DataFrame, depth: int = 4, usual: float = 5.0, sure
         alike = (F.col("judged") > 0) & F.when(
             F.col("judged") > 0, F.abs(F.col("blocked") / F.col("judged") - pooled) <= 1.96 * noise)
         merged = branches.join(parents, ["host", "parent"]).where((F.col("usual") < usual) | alike) \
-            .select("host", "parent", "value", F.lit(True).alias("merge"))
+            .select("host", "parent", "value", F.when(F.col("judged") > 0, JUDGED).otherwise(UNJUDGED).alias("merge"))
         tree = reliable_checkpoint(
             keyed.join(merged, ["host", "parent", "value"], "left").withColumn("template", F.when(
-                F.col("merge"), F.concat("parent", F.array(F.lit("*")), F.expr(
+                F.col("merge").isNotNull(), F.concat("parent", F.array("merge"), F.expr(
                     f"slice(template, {level + 2}, greatest(size(template) - {level + 1}, 0))")))
                 .otherwise(F.col("template"))).drop("parent", "value", "merge"))
     judged = tree.groupBy("host", "template").agg(
