@@ -18,9 +18,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Words, numbers and runs of other signs, each with the blank before it; then other white space.
-#: Together they are the whole text, and no piece reaches over their borders.
-PARTS = re.compile(r" ?[^\W\d_]+| ?\d+| ?(?:[^\w\s]|_)+|\s+(?!\S)|\s+")
+#: Endings of English contractions; words, numbers and runs of other signs, each with the blank before it;
+#: then other white space. Together they are the whole text. Each is cut into pieces by itself.
+PARTS = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[^\W\d_]+| ?\d+| ?(?:[^\w\s]|_)+|\s+(?!\S)|\s+")
 
 
 class PieceCounter:
