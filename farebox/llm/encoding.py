@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import base64
+import json
 from functools import lru_cache
+from pathlib import Path
 
 import tiktoken
 
@@ -11,10 +13,16 @@ import tiktoken
 PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
+def special_tokens(rank_file: str | Path) -> tuple[tuple[str, int], ...]:
+    """Text and id of the special tokens, which the JSON file of the same name lists as ``added_tokens``."""
+    listed = json.loads(Path(rank_file).with_suffix(".json").read_text(encoding="utf-8"))["added_tokens"]
+    return tuple((token["content"], token["id"]) for token in listed)
+
+
 @lru_cache(maxsize=2)
-def encoder(ranks: str) -> tiktoken.Encoding:
-    """The encoder for the text of a rank file (a base64 token and its id on each line), built once
-    for each worker process. Strings of special tokens are ordinary text to it."""
+def encoder(ranks: str, special: tuple[tuple[str, int], ...] = ()) -> tiktoken.Encoding:
+    """The encoder for the text of a rank file (a base64 token and its id on each line) and special
+    tokens, built once for each worker process."""
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("ranks", pat_str=PARTS, special_tokens={}, mergeable_ranks={
+    return tiktoken.Encoding("ranks", pat_str=PARTS, special_tokens=dict(special), mergeable_ranks={
         base64.b64decode(token): int(rank) for token, rank in pairs})

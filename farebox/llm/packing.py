@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.llm.encoding import encoder
+from farebox.llm.encoding import encoder, special_tokens
 from farebox.session import reliable_checkpoint
 
 #: Most pieces of one length that one task numbers (about).
@@ -72,17 +72,18 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, int
 def token_pieces(docs: DataFrame, rank_file: str | Path, capacity: int = 2048, end_id: int = 0,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, piece, start, length, ids_crc32`` for every piece of every row's token ids, which end
-    in ``end_id``. ``rank_file`` is the vocabulary, read by the driver. Only documents over ``capacity`` tokens are cut, counted from their end, so that
+    in ``end_id``. ``rank_file`` is the vocabulary, read by the driver with the JSON file beside it that lists
+    the special tokens; where a text contains one, it has that token's id. Only documents over ``capacity`` tokens are cut, counted from their end, so that
     just the first piece can be short."""
-    ranks = Path(rank_file).read_text(encoding="ascii")
+    ranks, special = Path(rank_file).read_text(encoding="ascii"), special_tokens(rank_file)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(ranks).encode_ordinary
+        encode = encoder(ranks, special).encode
         for batch in batches:
             at, out = [], []
             for row, text in enumerate(batch.column(1)):
-                ids = array("I", encode(text.as_py() or ""))
+                ids = array("I", encode(text.as_py() or "", allowed_special="all"))
                 ids.append(end_id)
                 n = len(ids)
                 edges = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
