@@ -66,3 +66,7 @@ def test_every_run_is_covered_as_by_brute_force(spark):
         size = len(lines(texts[r["id"]], 17)[r["start"]:r["start"] + r["length"]].split())
         covered |= {(r["id"], before + j) for j in range(size)}
     assert covered == expected and len(expected) > 500
+
+
+def test_no_documents_share_no_passages(spark):
+    assert paragraphs.repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
