@@ -10,16 +10,16 @@ numbered per length and look up their places in the plan.
 from __future__ import annotations
 
 import zlib
-from array import array
 from collections import Counter
 from collections.abc import Iterator
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.llm.encoding import encoder, special_tokens
+from farebox.llm.encoding import Vocabulary
 from farebox.session import reliable_checkpoint
 
 #: Most pieces of one length that one task numbers (about).
@@ -75,16 +75,14 @@ def token_pieces(docs: DataFrame, rank_file: str | Path, capacity: int = 2048, e
     in ``end_id``. ``rank_file`` is the vocabulary, read by the driver with the JSON file beside it that lists
     the special tokens; where a text contains one, it has that token's id. Only documents over ``capacity`` tokens are cut, counted from their end, so that
     just the first piece can be short."""
-    ranks, special = Path(rank_file).read_text(encoding="ascii"), special_tokens(rank_file)
+    vocabulary = Vocabulary.read(rank_file)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(ranks, special).encode
         for batch in batches:
             at, out = [], []
             for row, text in enumerate(batch.column(1)):
-                ids = array("I", encode(text.as_py() or "", allowed_special="all"))
-                ids.append(end_id)
+                ids = np.append(vocabulary.ids(text.as_py() or ""), np.uint32(end_id))
                 n = len(ids)
                 edges = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
                 for piece, (a, b) in enumerate(zip(edges, edges[1:])):

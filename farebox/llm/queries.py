@@ -12,8 +12,10 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import exact, language, mixing, packing, paragraphs, simhash, tokens, toxicity, urls
+from farebox.llm import (exact, language, mixing, packing, paragraphs, phrases, search, simhash, token_files, tokens,
+                         toxicity, urls)
 from farebox.llm.toxicity import ToxicityModel
+from farebox.session import new_run_dir
 
 #: Weights of the sources in order of their names, over and over.
 SOURCE_WEIGHTS = [5, 2, 1]
@@ -66,6 +68,25 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizers: str | None = No
     return tokens.count_tokens(table(spark, data_dir, "documents"), rank_file(tokenizers))
 
 
+def token_archive(spark: SparkSession, data_dir: str, tokenizers: str | None = None,
+                  folder: str | None = None) -> DataFrame:
+    """Write the corpus as compressed token files, read them back and say where each document lies in them."""
+    folder = folder or f"{new_run_dir(spark, 'token_archive')}/files"
+    token_files.write_token_files(table(spark, data_dir, "documents"), rank_file(tokenizers), folder)
+    return token_files.read_token_files(spark, folder).select(
+        "doc_id", "start", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that come closest to each benchmark item, to see whether the corpus gives its answers away."""
+    return search.search_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fixed phrases of each language, for vocabularies and to spot boilerplate."""
+    return phrases.find_collocations(table(spark, data_dir, "documents"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which crawled pages the block list, or what it teaches about their site, keeps out."""
     return urls.judge_urls(table(spark, data_dir, "pages"), RULES)
