@@ -65,6 +65,18 @@ class OperatingCost:
     per_trip: float = 500.0
 
 
+@dataclass(frozen=True)
+class MergeRules:
+    """When two routes are worth merging: both under ``poor_load`` of their seats, their stops at most ``walk_km``
+    apart at each end, and the merged route under ``full_load``. Of the passengers who have to walk a kilometre
+    ``lost_per_km`` stay away."""
+
+    poor_load: float = 0.5
+    full_load: float = 0.9
+    walk_km: float = 1.0
+    lost_per_km: float = 0.2
+
+
 @dataclass(frozen=True)
 class FareSlabs:
     """Distance slabs of the bookable fare: (upper km bound inclusive, fare), then a per-km

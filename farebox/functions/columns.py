@@ -111,6 +111,18 @@ def date_and_time(date_text, time_text, seconds: bool = False) -> Column:
     return F.when(ok, made)
 
 
+def has_text(c) -> Column:
+    """Whether a text holds anything but white space of any kind. False for null."""
+    return F.coalesce(col(c).rlike(r"(?U)\S"), F.lit(False))
+
+
+def clock_micros(ts) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a ``timestamp_ntz`` on the same clock, whatever the time zone."""
+    ts = col(ts)
+    minutes = (F.date_diff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long") * 24 + F.hour(ts)) * 60 + F.minute(ts)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+
+
 def ntz_literal(text: str | None) -> Column | None:
     """A ``timestamp_ntz`` literal from ``yyyy-MM-dd HH:mm:ss`` text, or None."""
     if text is None:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.config import BookingRules
-from farebox.functions.columns import date_and_time, request_id, round_half_even
+from farebox.functions.columns import date_and_time, has_text, request_id, round_half_even
 from farebox.functions.joins import DEFAULT_HOT_ROWS, skew_safe_join
 from farebox.functions.numbering import number_rows
 from farebox.operators.demand import corridors
@@ -108,7 +108,7 @@ def issue_fare_tickets(requests: DataFrame, rules: BookingRules = RULES) -> Data
     amount = F.col("fare_amount")
     reason = (F.when(~F.coalesce(amount.between(rules.min_fare_amount, rules.max_fare_amount), F.lit(False)),
                      F.lit("fare_out_of_range"))
-              .when(F.col("passenger_name").isNull() | (F.trim("passenger_name") == ""), F.lit("missing_name"))
+              .when(~has_text("passenger_name"), F.lit("missing_name"))
               .when(~F.coalesce(F.length("passenger_phone") == rules.phone_length, F.lit(False)), F.lit("bad_phone"))
               .when(F.col("travel_date").isNull(), F.lit("missing_date"))
               .when(F.col("payment_method").isNull(), F.lit("missing_payment")))
@@ -163,9 +163,9 @@ def scan_ticket_id(payload="payload"):
     """The ticket id a scan carries: the text field ``ticket_id`` of a JSON object, else the
     whole payload when it starts with ``TKT``, else null."""
     p = F.col(payload) if isinstance(payload, str) else payload
-    # Parsed as the first of two list items: text after the object then breaks the list.
+    # Parsed as the first of two list items: text after the object then breaks the list or adds items.
     items = F.try_parse_json(F.concat(F.lit("["), p, F.lit(', "end of payload"]')))
-    whole = F.try_variant_get(items, "$[1]", "string") == "end of payload"
+    whole = (F.try_variant_get(items, "$[1]", "string") == "end of payload") & F.try_variant_get(items, "$[2]", "variant").isNull()
     v = F.when(whole, F.try_variant_get(items, "$[0]", "variant"))
     field = F.try_variant_get(v, "$.ticket_id", "variant")
     is_text_field = F.schema_of_variant(v).startswith("OBJECT") & (F.schema_of_variant(field) == "STRING")

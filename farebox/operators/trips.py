@@ -31,7 +31,16 @@ def running_trips(trips: DataFrame) -> DataFrame:
     return once_per_trip(trips.where(F.col("status") != "cancelled"))
 
 
-def _with_capacity(rows: DataFrame, buses: DataFrame, default: int) -> DataFrame:
+def timed_trips(trips: DataFrame, routes: DataFrame, default_minutes: int = 45) -> DataFrame:
+    """Trips that are not cancelled, with the stops of their route and ``ends_at``. Without a usable duration
+    a trip takes ``default_minutes``."""
+    minutes = F.when(F.col("duration_min") >= 1, F.col("duration_min")).otherwise(F.lit(default_minutes))
+    return (running_trips(trips)
+            .join(routes.select("route_code", "from_stop", "to_stop", "duration_min"), "route_code", "left")
+            .withColumn("ends_at", F.col("departure") + F.make_dt_interval(mins=minutes.cast("int"))))
+
+
+def with_capacity(rows: DataFrame, buses: DataFrame, default: int) -> DataFrame:
     """``rows`` with the ``capacity`` of their bus, ``default`` where it is not known."""
     return (rows.join(buses.select("bus_number", "capacity"), "bus_number", "left")
             .withColumn("capacity", F.coalesce("capacity", F.lit(default).cast("long"))))
@@ -70,7 +79,7 @@ def assign_seats(requests: DataFrame, trips: DataFrame, buses: DataFrame, defaul
     """Every seat request once, served per trip in order of arrival: ``confirmed`` with the next seat
     labels if the trip still has as many seats, else ``waitlisted``; ``invalid`` without a positive
     number of seats, ``no_trip`` if the trip is unknown or cancelled."""
-    running = _with_capacity(running_trips(trips).select("trip_id", "bus_number"), buses, default_capacity)
+    running = with_capacity(running_trips(trips).select("trip_id", "bus_number"), buses, default_capacity)
     asked = skew_safe_join(once_per_seq(requests).select("seq", "trip_id", "seats"),
                            running.select("trip_id", "capacity"), ["trip_id"], hot_rows=hot_rows)
     served = _first_that_may_fit(asked.where((F.col("seats") >= 1) & F.col("capacity").isNotNull()))
@@ -105,7 +114,7 @@ def trip_seat_plan(trips: DataFrame, routes: DataFrame, buses: DataFrame, reques
                  .dropna(subset=list(TRIP_KEY)).groupBy(*TRIP_KEY).agg(F.sum("_n").alias("departures")))
     booked = (route_requests(requests).dropna(subset=list(TRIP_KEY)).groupBy(*TRIP_KEY)
               .agg(F.coalesce(F.sum("seats"), F.lit(0)).alias("booked")))
-    plan = _with_capacity(timetable.join(booked, list(TRIP_KEY), "full"), buses, default_capacity)
+    plan = with_capacity(timetable.join(booked, list(TRIP_KEY), "full"), buses, default_capacity)
     plan = plan.fillna(0, ["departures", "booked"])
     share = F.try_divide(F.col("booked").cast("double"), F.col("capacity").cast("double")) * F.lit(100.0)
     return plan.select(*TRIP_KEY, "departures", "capacity", "booked",
@@ -130,7 +139,7 @@ def route_operating_result(tickets: DataFrame, trips: DataFrame, routes: DataFra
     """Revenue, operating cost, profit and load of every corridor with tickets or completed trips. Costs
     follow the distances of the routes that were run, load the seats of the buses that ran them."""
     per_bus = completed_trips(trips).groupBy("bus_number", "route_code").agg(F.count(F.lit(1)).alias("_n"))
-    per_route = (_with_capacity(per_bus, buses, default_capacity).groupBy("route_code")
+    per_route = (with_capacity(per_bus, buses, default_capacity).groupBy("route_code")
                  .agg(F.sum("_n").alias("_n"), F.sum(F.col("_n") * F.col("capacity")).alias("_seats")))
     run = (per_route.join(routes.where(both_ends()), "route_code").groupBy("from_stop", "to_stop")
            .agg(F.sum("_n").alias("trips_run"), F.sum(F.col("_n") * F.col("distance_km")).alias("distance_km"),
@@ -182,9 +191,7 @@ def crew_double_bookings(trips: DataFrame, routes: DataFrame, default_minutes: i
     A trip overlaps all that start before it ends, except those that end before it starts. Both are
     running counts over a person's starts and ends in order of time, so no pairs of trips are made. The
     counts run within a day and continue from the totals of the days before."""
-    minutes = F.when(F.col("duration_min") >= 1, F.col("duration_min")).otherwise(F.lit(default_minutes))
-    timed = (running_trips(trips).join(routes.select("route_code", "duration_min"), "route_code", "left")
-             .withColumn("ends_at", F.col("departure") + F.make_dt_interval(mins=minutes.cast("int"))))
+    timed = timed_trips(trips, routes, default_minutes)
     # At the same instant ends come first: a trip may start when another ends.
     events = (_people(timed, "trip_id", "bus_number", "departure", "ends_at")
               .withColumn("is_start", F.explode(F.array(F.lit(False), F.lit(True))))

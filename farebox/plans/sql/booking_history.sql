@@ -12,7 +12,7 @@ rb AS (SELECT seq, ticket_id, from_stop, to_stop, passenger_name, passenger_phon
               'confirmed' AS status, requested_at AS booking_time FROM j),
 f AS (SELECT DISTINCT ON (seq) * FROM booking_requests WHERE kind = 'fare' ORDER BY seq),
 fj AS (SELECT f.*, CASE WHEN NOT coalesce(fare_amount BETWEEN 10 AND 500, false) THEN 'fare_out_of_range'
-                        WHEN passenger_name IS NULL OR trim(passenger_name) = '' THEN 'missing_name'
+                        WHEN passenger_name IS NULL OR NOT regexp_matches(passenger_name, '[^\s\p{Z}\x0B\x{85}]') THEN 'missing_name'
                         WHEN NOT coalesce(length(passenger_phone) = 10, false) THEN 'bad_phone'
                         WHEN travel_date IS NULL THEN 'missing_date'
                         WHEN payment_method IS NULL THEN 'missing_payment' END AS reject_reason FROM f),

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farebox.operators.bookings import corridor_fares
 from farebox.session import new_run_dir
-from farebox.sources.sinks import list_complete, publish_table, read_active
+from farebox.sources.sinks import list_complete, path_exists, publish_table, read_active
 from farebox.sources.tables import read_table, table_path
-from farebox.streaming import totals
+from farebox.streaming import alerts, totals
 
 #: Files in one micro-batch, so that a long backlog is worked off in steps.
 FILES_PER_BATCH = 1000
@@ -61,3 +61,16 @@ def stream_booking_to_tickets(spark: SparkSession, data_dir: str, run_dir: str |
 
 
 
+
+
+def stream_shared_ticket_alerts(spark: SparkSession, data_dir: str, minutes: int = 10, run_dir: str | None = None,
+                                source: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Alerts for tickets shown on another bus up to ``minutes`` before, raised as QR scans stream in. A later run
+    with the same ``run_dir`` goes on where the last one stopped."""
+    out = run_dir or new_run_dir(spark, "stream_shared_ticket_alerts")
+    scans = totals.read_scan_stream(spark, source or table_path(data_dir, "ticket_scans"), files_per_batch)
+    alerts.start_judging(scans, f"{out}/checkpoint_scans", f"{out}/found", minutes).awaitTermination()
+    if not path_exists(spark, f"{out}/found"):
+        return spark.createDataFrame([], alerts.ALERT)
+    alerts.start_alerts(spark, f"{out}/found", f"{out}/checkpoint_alerts", f"{out}/alerts").awaitTermination()
+    return spark.read.schema(alerts.ALERT).parquet(f"{out}/alerts")

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.config import OperatingCost
-from farebox.operators import trips
+from farebox.operators import merges, timetable, trips
 from farebox.operators.complaints import enrich_complaints
-from farebox.session import new_run_dir
+from farebox.session import new_run_dir, reliable_checkpoint
 from farebox.sources.sinks import write_parquet
 from farebox.sources.tables import read_table
 
@@ -50,3 +50,28 @@ def crew_complaint_rate(spark: SparkSession, data_dir: str, start_date: str | No
 def crew_double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crew members who are on two trips at the same time."""
     return trips.crew_double_bookings(read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "routes"))
+
+
+def schedule_buses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Which trips one bus can run in turn, so that each day needs as few buses as possible; writes the buses
+    needed per date and the trips left out for want of a route."""
+    log, routes = read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "routes")
+    out = output_dir or new_run_dir(spark, "schedule_buses")
+    schedule = write_parquet(timetable.schedule_buses(log, routes), f"{out}/schedule")
+    write_parquet(timetable.buses_needed(schedule), f"{out}/buses_needed")
+    write_parquet(timetable.trips_without_stops(log, routes), f"{out}/trips_left_out")
+    return schedule
+
+
+def track_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """On which trips GPS tracking failed; writes every report with its trip, those outside any trip included."""
+    log, routes, positions = (read_table(spark, data_dir, n) for n in ("trips", "routes", "vehicle_positions"))
+    out = output_dir or new_run_dir(spark, "track_trips")
+    reports = write_parquet(timetable.reports_with_trip(positions, log, routes), f"{out}/reports")
+    return timetable.track_trips(reports, log, routes)
+
+
+def route_merge_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of poorly filled routes to merge, with the passengers, gain and smaller losses to expect."""
+    loads = merges.route_loads(*[read_table(spark, data_dir, name) for name in ("tickets", "trips", "routes", "buses")])
+    return merges.suggest_merges(reliable_checkpoint(loads), read_table(spark, data_dir, "stops"))

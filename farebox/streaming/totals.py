@@ -108,6 +108,11 @@ OD_SCHEMA = "from_stop string, to_stop string, passenger_count bigint, fare doub
 HOURLY_SCHEMA = "hour bigint, passenger_count bigint, fare double"
 
 
+def read_scan_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Door scan files as a stream with the fixed scan schema."""
+    return _file_stream(spark, "ticket_scans", source, max_files_per_trigger)
+
+
 # ---------------------------------------------------------------- booking feed
 
 def read_booking_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
