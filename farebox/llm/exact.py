@@ -103,7 +103,7 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """The rows of ``docs`` that stay, with all their columns: one per different text."""
     kept = group_copies(docs, id_col, text_col).where("kept") \
         .select(F.col(id_col).alias("_kept_id"), F.col("text_sha256").alias("_kept_digest"))
-    keyed = docs.withColumn("_digest", F.sha2(normalised(F.col(text_col)), 256))
-    return (keyed.join(kept, keyed[id_col].eqNullSafe(kept["_kept_id"])
-                       & (keyed["_digest"] == kept["_kept_digest"]), "left_semi")
-            .dropDuplicates([id_col, "_digest"]).drop("_digest"))
+    keyed = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"),
+                        F.sha2(normalised(F.col(text_col)), 256).alias("digest"))
+    return (keyed.join(kept, keyed["id"].eqNullSafe(kept["_kept_id"]) & (keyed["digest"] == kept["_kept_digest"]), "left_semi")
+            .dropDuplicates(["id", "digest"]).select("row.*"))

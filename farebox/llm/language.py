@@ -7,7 +7,6 @@ The network is trained here, in numpy, by backpropagation through time.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,11 +18,15 @@ from pyspark.sql import functions as F
 #: Bytes in a window, and windows read side by side.
 WINDOW, AT_ONCE = 64, 4096
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 #: Bytes that can be part of a letter.
 _COUNTS = np.array([b >= 128 or chr(b).isalpha() for b in range(256)], np.float32)
 
 
+def has_letter(text: str) -> bool:
+    """Whether a text holds a letter of any script. Fractions, Roman numerals and the like are none."""
+    return any(map(str.isalpha, text))
+
+
 def windows_of(text: str) -> np.ndarray:
     """The text's bytes as rows of ``WINDOW``, the last filled up with blanks."""
     data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
@@ -89,7 +92,7 @@ class LanguageModel:
 
     def predict(self, texts: pd.Series) -> pd.DataFrame:
         """``lang_pred`` and ``score``, the language's share of the document's letters."""
-        known = [bool(t) and bool(_LETTER.search(t)) for t in texts]
+        known = [has_letter(t or "") for t in texts]
         answers = pd.DataFrame({"lang_pred": [UNKNOWN] * len(known), "score": 0.0})
         pending, owners, size = [], [], 0
         sums = np.zeros((len(known), len(self.languages)))

@@ -140,8 +140,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     sample = (labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("toxic")).dropna()
               .orderBy(F.xxhash64("_id"), "_id", "toxic").limit(sample_rows))
     # The sample has a fixed size, so it may be sent to every task.
-    texts = reliable_checkpoint(docs.join(F.broadcast(sample), docs[id_col] == sample["_id"])
-                                .select("toxic", F.col(text_col).alias("text")).dropDuplicates(["toxic", "text"]))
+    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"))
+    texts = reliable_checkpoint(texts.join(F.broadcast(sample), "_id").select("toxic", "text").dropDuplicates(["toxic", "text"]))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = Counter(), Counter()
