@@ -117,30 +117,36 @@ def scaled_frequencies(counts: np.ndarray, bits: int = 20) -> np.ndarray:
     return scaled
 
 
-def _token_ids(docs: DataFrame, rank_file: str | Path, end_id: int, id_col: str, text_col: str) -> DataFrame:
-    """``id, ids`` for every row: the ids of its text and ``end_id`` as bytes of unsigned integers."""
+def _id_type(rank_file: str | Path) -> str:
+    """The shortest integers that hold all ids of a vocabulary."""
     vocabulary = Vocabulary.read(rank_file)
+    return "<u2" if vocabulary.ranks.count("\n") + len(vocabulary.special) < 1 << 16 else "<u4"
+
+
+def _token_ids(docs: DataFrame, rank_file: str | Path, end_id: int, id_col: str, text_col: str) -> DataFrame:
+    """``id, ids`` for every row: the ids of its text and ``end_id`` as bytes of 16-bit integers, or of 32-bit ones
+    for large vocabularies (``_id_type``)."""
+    vocabulary, id_type = Vocabulary.read(rank_file), _id_type(rank_file)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = [np.append(vocabulary.ids(t.as_py() or ""), np.uint32(end_id)).astype("<u4", copy=False).tobytes()
+            ids = [np.append(vocabulary.ids(t.as_py() or ""), np.uint32(end_id)).astype(id_type).tobytes()
                    for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["id", "ids"])
 
     return rows.mapInArrow(encode, f"id {rows.schema['id'].dataType.simpleString()}, ids binary")
 
 
-def _count_ids(tokens: DataFrame) -> np.ndarray:
+def _count_ids(tokens: DataFrame, id_type: str) -> np.ndarray:
     """How often each id occurs; tasks count their rows, the driver gets one row for each id."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                found = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"))
-                longer, shorter = (found, counts) if len(found) > len(counts) else (counts, found)
-                longer[:len(shorter)] += shorter
-                counts = longer
+            found = np.bincount(np.concatenate([np.frombuffer(ids.as_buffer(), id_type) for ids in batch.column(0)]),
+                                minlength=len(counts))
+            found[:len(counts)] += counts
+            counts = found
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["token", "n"])
 
@@ -161,24 +167,24 @@ def write_token_files(docs: DataFrame, rank_file: str | Path, folder: str, end_i
     spark = docs.sparkSession
     path = f"{new_run_dir(spark, 'token_files')}/ids"
     _token_ids(docs, rank_file, end_id, id_col, text_col).write.option("compression", "zstd").parquet(path)
-    tokens = spark.read.parquet(path)
-    frequencies = scaled_frequencies(_count_ids(tokens))
+    tokens, id_type = spark.read.parquet(path), _id_type(rank_file)
+    frequencies = scaled_frequencies(_count_ids(tokens, id_type))
     spark.createDataFrame([(token, int(n)) for token, n in enumerate(frequencies)], "token long, frequency long") \
         .coalesce(1).write.parquet(f"{folder}/frequencies")
     key = tokens.schema["id"].dataType.simpleString()
     (tokens.repartitionByRange("id").sortWithinPartitions("id").withColumn("part", F.spark_partition_id())
-     .mapInArrow(_encode_blocks(frequencies), BLOCK.format(key=key))
+     .mapInArrow(_encode_blocks(frequencies, id_type), BLOCK.format(key=key))
      .write.option("compression", "none").parquet(f"{folder}/blocks"))
 
 
-def _encode_blocks(frequencies: np.ndarray):
+def _encode_blocks(frequencies: np.ndarray, id_type: str):
     """A task that turns rows ``id, ids, part`` into coded blocks of whole documents."""
     def whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
         rows, held = [], 0
         for batch in batches:
             for row in zip(*(batch.column(name) for name in ("id", "ids", "part"))):
                 rows.append(row)
-                held += len(row[1].as_buffer()) // 4
+                held += len(row[1].as_buffer()) // np.dtype(id_type).itemsize
                 if held >= BLOCK_IDS:
                     yield rows
                     rows, held = [], 0
@@ -188,8 +194,8 @@ def _encode_blocks(frequencies: np.ndarray):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, before = Coder(frequencies), 0
         for number, rows in enumerate(whole_documents(batches)):
-            keys, ids = [key.as_py() for key, _, _ in rows], [np.frombuffer(i.as_buffer(), "<u4") for _, i, _ in rows]
-            block = coder.encode(np.concatenate(ids))
+            keys, ids = [key.as_py() for key, _, _ in rows], [np.frombuffer(i.as_buffer(), id_type) for _, i, _ in rows]
+            block = coder.encode(np.concatenate(ids).astype(np.uint32))
             yield pa.RecordBatch.from_arrays([
                 pa.array([rows[0][2].as_py()], pa.int32()), pa.array([number]), pa.array([before]), pa.array([block.n]),
                 pa.array([keys], pa.list_(rows[0][0].type)), pa.array([[len(i) for i in ids]]),
