@@ -1,20 +1,23 @@
 """Phrases whose words occur together far more often than apart, for each language.
 
-Two steps find how often phrases occur. First every phrase adds to the tally of its hash. A tally is never too low,
-so that phrases whose tally stays under the limit can be left out safely; but it may be too high where phrases share
-a hash. The rest are counted exactly: tasks get them as a trie over word numbers, held in two arrays, and move the
-states of all text positions through it together, one word at a time.
+Two steps find how often phrases occur. First every phrase adds to the tally of its hash, one length after the other;
+a phrase takes part only if its first and its last words can be frequent themselves. A tally is never too low, so that
+phrases whose tally stays under the limit can be left out safely. (Hashes have 64 bits; of two phrases with the same
+one only one is looked at further.) The rest are counted exactly: tasks get them as a trie over word numbers, held in two arrays, and move the states of
+all text positions through it together, one word at a time.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from itertools import count, repeat
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,11 +26,15 @@ from farebox.functions.joins import skew_safe_join
 from farebox.session import reliable_checkpoint
 
 #: Phrases counted in one pass over the texts. Tasks hold their trie in memory.
-PHRASES_AT_ONCE = 1_000_000
+PHRASES_AT_ONCE = 1_500_000
 #: Bytes of text that a task looks at together.
-TEXT_AT_ONCE = 8 << 20
+TEXT_AT_ONCE = 2 << 20
+#: Cells that say which hashes can be frequent. With more such hashes than cells fewer phrases are left out early.
+CELLS = 1 << 22
 #: Slices in which the phrases of a language are ranked first.
 SLICES = 64
+#: Places tried together for the words that can follow a part of a phrase.
+WINDOW = 4096
 #: Phrases do not reach over these signs.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 #: Marks a break. It cannot occur in UTF-8.
@@ -74,33 +81,49 @@ def _hashes(lang: str, words: list[bytes], longest: int) -> Iterator[tuple[np.nd
         yield start, code
 
 
-def _tallies(texts: DataFrame, longest: int) -> DataFrame:
-    """``code, n`` for the hashes of all phrases, added up in each task first."""
+def _tallies(texts: DataFrame, length: int, frequent: np.ndarray) -> DataFrame:
+    """``code, n`` for the hashes of phrases of ``length`` words, added up in each task first. ``frequent`` has the
+    cells of shorter phrases that can be frequent."""
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words in _by_language(batches):
-            for _, codes in _hashes(lang, words, longest):
-                code, n = np.unique(codes, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(n)], ["code", "n"])
+            (at, shorter), (start, code) = [*_hashes(lang, words, length)][-2:]
+            if length > 1:
+                can_be = np.zeros(len(words), bool)
+                can_be[at] = frequent[(shorter % np.uint64(CELLS)).astype(np.int64)]
+                code = code[can_be[start] & can_be[start + 1]]
+            code, n = np.unique(code, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(n)], ["code", "n"])
 
     return texts.mapInArrow(tally, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
 
 
+def _frequent_hashes(texts: DataFrame, longest: int, least: int) -> DataFrame:
+    """The hashes (``code``) of all phrases of two words and more that can occur ``least`` times."""
+    found, frequent = [], np.ones(CELLS, bool)
+    for length in range(1, longest + 1):
+        found.append(reliable_checkpoint(_tallies(texts, length, frequent).where(F.col("n") >= least).select("code")))
+        cells = found[-1].select(F.col("code").bitwiseAND(CELLS - 1).alias("cell")).distinct().toArrow()["cell"]
+        frequent = np.zeros(CELLS, bool)
+        frequent[cells.to_numpy()] = True
+    return reduce(DataFrame.union, found[1:])
+
+
 def _spelled_out(texts: DataFrame, codes: np.ndarray, longest: int) -> DataFrame:
     """``lang, phrase`` for all phrases whose hash is among ``codes``, which are sorted."""
     known = texts.sparkSession.sparkContext.broadcast(codes)
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted, seen = known.value, set()
+        wanted = known.value
+        missing = np.ones(len(wanted), bool)
         for lang, words in _by_language(batches):
             found = []
             for length, (start, code) in enumerate(_hashes(lang, words, longest)):
-                code, first = np.unique(code, return_index=True)
-                here = np.searchsorted(wanted, code)
-                here = np.flatnonzero(wanted[np.minimum(here, len(wanted) - 1)] == code)
-                found += [b" ".join(words[i:i + length]).decode() for i in start[first[here]].tolist()]
-            new = [phrase for phrase in found if (lang, phrase) not in seen]
-            seen.update((lang, phrase) for phrase in new)
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(new), pa.string()), pa.array(new, pa.string())],
+                place = np.minimum(np.searchsorted(wanted, code), len(wanted) - 1)
+                here = np.flatnonzero((wanted[place] == code) & missing[place])
+                place, first = np.unique(place[here], return_index=True)
+                missing[place] = False
+                found += [b" ".join(words[i:i + length]).decode() for i in start[here[first]].tolist()]
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), pa.array(found, pa.string())],
                                              ["lang", "phrase"])
 
     return texts.mapInArrow(spell, "lang string, phrase string").distinct()
@@ -122,25 +145,36 @@ class Trie(NamedTuple):
         return on, to[on]
 
 
-def build_trie(phrases: list[tuple[str, list[bytes]]]) -> tuple[Trie, np.ndarray]:
-    """The trie of phrases, given as a language and words, and each phrase's state."""
-    # Common words first: their numbers are close together then, which keeps the arrays dense.
-    often = defaultdict(int)
-    for _, words in phrases:
-        for word in words:
-            often[word] += 1
-    number = {word: i for i, word in enumerate(sorted(often, key=lambda w: (-often[w], w)), 1)}
-    languages = {lang: i for i, lang in enumerate(sorted({lang for lang, _ in phrases}), 1)}
-    # Nodes are numbered as they are met, a parent before its children; node 0 is the root.
-    nodes, ends = {}, []
-    for lang, words in phrases:
-        node = 0
-        for symbol in (languages[lang], *map(number.__getitem__, words)):
-            node = nodes.setdefault((node, symbol), len(nodes) + 1)
-        ends.append(node)
-    above, symbols = np.array([*nodes], np.int64).reshape(-1, 2).T
-    base, parent, state = _placed(above, symbols, max(len(number), len(languages)))
-    return Trie(number, languages, base, parent), state[np.array(ends, np.int64)]
+def build_trie(phrases: pa.Table) -> tuple[Trie, np.ndarray]:
+    """The trie of the phrases in columns ``lang, phrase``, and each phrase's state."""
+    split = pc.split_pattern(phrases["phrase"].cast(pa.binary()), b" ").combine_chunks()
+    words = split.flatten().dictionary_encode()
+    langs = phrases["lang"].combine_chunks().dictionary_encode()
+    # Common words first: their numbers are close together then, which keeps the arrays dense. The phrase of no
+    # words is split into an empty one.
+    often = np.bincount(words.indices.to_numpy(), minlength=len(words.dictionary))
+    place = np.empty(len(often), np.int64)
+    place[np.argsort(-often, kind="stable")] = np.arange(1, len(often) + 1)
+    number = dict(zip(words.dictionary.to_pylist(), place.tolist()))
+    languages = {lang: i for i, lang in enumerate(langs.dictionary.to_pylist(), 1)}
+    sizes = np.where(pc.equal(phrases["phrase"], "").to_numpy(), 0, np.diff(split.offsets.to_numpy()))
+    # Symbols still to come start at ``at`` and stop at ``end``.
+    at, symbols = split.offsets.to_numpy()[:-1].astype(np.int64), place[words.indices.to_numpy()]
+    end = at + sizes
+    # Nodes are numbered level by level; node 0 is the root.
+    node, edges, n = np.zeros(len(phrases), np.int64), [], 0
+    going, symbol = np.arange(len(phrases)), langs.indices.to_numpy().astype(np.int64) + 1
+    while len(going):
+        edge, which = np.unique(node[going] << 32 | symbol, return_inverse=True)
+        node[going] = n + 1 + which
+        edges.append(edge)
+        n += len(edge)
+        going = going[at[going] < end[going]]
+        symbol = symbols[at[going]]
+        at[going] += 1
+    edges = np.concatenate([np.empty(0, np.int64), *edges])
+    base, parent, state = _placed(edges >> 32, edges & 0xFFFFFFFF, max(len(number), len(languages)))
+    return Trie(number, languages, base, parent), state[node]
 
 
 def _placed(above: np.ndarray, symbols: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -155,14 +189,15 @@ def _placed(above: np.ndarray, symbols: np.ndarray, most: int) -> tuple[np.ndarr
             break
         children = order[first[family]:first[family] + size[family]]
         steps = symbols[children] - symbols[children[0]]
-        tries = np.arange(1 + 4096 // len(steps))[:, None]
         while True:
-            if at + steps[-1] + len(tries) > len(free):
-                free = np.append(free, np.ones(len(free) + steps[-1] + len(tries), bool))
-            fits = free[at + tries + steps].all(axis=1)
+            if at + steps[-1] + WINDOW > len(free):
+                free = np.append(free, np.ones(len(free) + steps[-1] + WINDOW, bool))
+            fits = free[at:at + WINDOW].copy()
+            for step in steps[1:].tolist():
+                fits &= free[at + step:at + step + WINDOW]
             if fits.any():
                 break
-            at += len(tries)
+            at += WINDOW
         places = at + int(fits.argmax()) + steps
         free[places] = False
         state[children + 1], base_of[nodes[family]] = places, places[0] - symbols[children[0]]
@@ -208,24 +243,26 @@ def _exact_counts(texts: DataFrame, trie: Trie, longest: int) -> DataFrame:
 
 
 def count_phrases(texts: DataFrame, longest: int, least: int, phrases_at_once: int = PHRASES_AT_ONCE) -> DataFrame:
-    """``lang, phrase, f`` for all phrases of up to ``longest`` words that occur ``least`` times or more in rows
-    ``lang, text`` (without nulls, text as bytes). The phrase of no words counts all words of the language."""
+    """``lang, phrase, f`` for all phrases of two to ``longest`` words that occur ``least`` times or more in rows
+    ``lang, text`` (without nulls, text as bytes), and for their words. The phrase of no words counts all words of
+    the language."""
     spark = texts.sparkSession
-    codes = reliable_checkpoint(_tallies(texts, longest).where(F.col("n") >= least).select("code"))
+    codes = reliable_checkpoint(_frequent_hashes(texts, longest, least))
     blocks = codes.count() // phrases_at_once + 1
     result = spark.createDataFrame([], "lang string, phrase string, f long")
     for block in range(blocks):
-        chosen = codes.where(F.pmod("code", F.lit(blocks)) == block).toPandas()["code"].to_numpy(np.int64).view(np.uint64)
+        chosen = codes.where(F.pmod("code", F.lit(blocks)) == block).toArrow()["code"].to_numpy().view(np.uint64)
         if not len(chosen):
             continue
-        candidates = reliable_checkpoint(_spelled_out(texts, np.sort(chosen), longest)).toPandas()
-        trie, candidates["state"] = build_trie(
-            [(lang, phrase.encode().split()) for lang, phrase in zip(candidates["lang"], candidates["phrase"])])
-        counted = _exact_counts(texts, trie, longest).where(F.col("f") >= least)
-        result = result.union(reliable_checkpoint(
-            counted.join(spark.createDataFrame(candidates, "lang string, phrase string, state long"), "state")
-            .select("lang", "phrase", "f")))
-    return result
+        spelled = reliable_checkpoint(_spelled_out(texts, np.sort(chosen), longest))
+        parts = spelled.select("lang", F.explode(F.split(F.concat(F.lit(" "), "phrase"), " ")).alias("phrase"))
+        candidates = spelled.union(parts.distinct()).toArrow()
+        trie, states = build_trie(candidates)
+        named = spark.createDataFrame(candidates.append_column("state", pa.array(states)))
+        counted = _exact_counts(texts, trie, longest)
+        result = result.union(reliable_checkpoint(counted.join(named, "state").select("lang", "phrase", "f")))
+    # Blocks share words.
+    return result.distinct().where((F.col("f") >= least) | (F.col("phrase") == ""))
 
 
 def _parts(phrase: Column, first: Column | int, n: Column | int) -> Column:

@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from farebox.llm import phrases
@@ -59,7 +60,8 @@ def test_trie_leads_to_its_phrases_only(seed):
     rng = np.random.default_rng(seed)
     some = [("en" if x % 2 else "de", [b"%d" % w for w in rng.zipf(1.3, x % 4) if w < 400]) for x in rng.integers(0, 99, 900)]
     some = [(lang, words) for i, (lang, words) in enumerate(some) if (lang, words) not in some[:i]]
-    trie, states = phrases.build_trie(some)
+    trie, states = phrases.build_trie(pa.table({"lang": [lang for lang, _ in some],
+                                                 "phrase": [b" ".join(words).decode() for _, words in some]}))
     reached = {}
     for lang, words in some:
         state = np.zeros(1, np.int64)
