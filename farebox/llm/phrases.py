@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from farebox.functions.joins import skew_safe_join
 from farebox.session import reliable_checkpoint
 
-#: Phrases counted in one pass over the texts. Tasks hold their trie in memory.
-PHRASES_AT_ONCE = 1_500_000
+#: Hashes whose phrases are looked up, and phrases counted, in one pass over the texts. Tasks hold them in memory.
+HASHES_AT_ONCE, PHRASES_AT_ONCE = 4_000_000, 500_000
 #: Bytes of text that a task looks at together.
 TEXT_AT_ONCE = 2 << 20
 #: Cells that say which hashes can be frequent. With more such hashes than cells fewer phrases are left out early.
@@ -248,15 +248,18 @@ def count_phrases(texts: DataFrame, longest: int, least: int, phrases_at_once: i
     the language."""
     spark = texts.sparkSession
     codes = reliable_checkpoint(_frequent_hashes(texts, longest, least))
-    blocks = codes.count() // phrases_at_once + 1
-    result = spark.createDataFrame([], "lang string, phrase string, f long")
+    blocks, spelled = codes.count() // HASHES_AT_ONCE + 1, spark.createDataFrame([], "lang string, phrase string")
     for block in range(blocks):
         chosen = codes.where(F.pmod("code", F.lit(blocks)) == block).toArrow()["code"].to_numpy().view(np.uint64)
-        if not len(chosen):
+        if len(chosen):
+            spelled = spelled.union(reliable_checkpoint(_spelled_out(texts, np.sort(chosen), longest)))
+    blocks, result = spelled.count() // phrases_at_once + 1, spark.createDataFrame([], "lang string, phrase string, f long")
+    for block in range(blocks):
+        chosen = spelled.where(F.pmod(F.xxhash64("phrase"), F.lit(blocks)) == block)
+        parts = chosen.select("lang", F.explode(F.split(F.concat(F.lit(" "), "phrase"), " ")).alias("phrase"))
+        candidates = chosen.union(parts.distinct()).toArrow()
+        if not len(candidates):
             continue
-        spelled = reliable_checkpoint(_spelled_out(texts, np.sort(chosen), longest))
-        parts = spelled.select("lang", F.explode(F.split(F.concat(F.lit(" "), "phrase"), " ")).alias("phrase"))
-        candidates = spelled.union(parts.distinct()).toArrow()
         trie, states = build_trie(candidates)
         named = spark.createDataFrame(candidates.append_column("state", pa.array(states)))
         counted = _exact_counts(texts, trie, longest)
@@ -280,7 +283,7 @@ def find_collocations(docs: DataFrame, longest: int = 3, least: int = 10, top: i
 
     A null language is ``und``; null and empty texts have no words; repeated rows count each. Other columns are
     ignored; an empty table gives an empty result. The number of passes over the texts grows with the number of
-    phrases that reach ``least``, one pair of passes for ``phrases_at_once`` of them: raise ``least`` with the corpus."""
+    phrases that reach ``least``, one for every ``phrases_at_once`` of them: raise ``least`` with the corpus."""
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"),
                         F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
     counts = reliable_checkpoint(count_phrases(texts, longest, least, phrases_at_once)
