@@ -62,6 +62,19 @@ def number_rows(df: DataFrame, order: list, name: str = "position",
     return numbered
 
 
+def running_total(df: DataFrame, order: list, value: str, name: str) -> DataFrame:
+    """Add the sum of ``value`` over all rows up to each one in ``order``, as ``name``. Like the numbering, each
+    range of rows is summed by itself and only one sum per range goes through a single task."""
+    order = _sort_exprs(order)
+    ranged = reliable_checkpoint(df.repartitionByRange(*order).withColumn("_fb_part", F.spark_partition_id()))
+    parts = Window.orderBy("_fb_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = (ranged.groupBy("_fb_part").agg(F.sum(value).alias("_fb_sum"))
+              .select("_fb_part", F.coalesce(F.sum("_fb_sum").over(parts), F.lit(0)).alias("_fb_before")))
+    inside = Window.partitionBy("_fb_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (ranged.withColumn(name, F.sum(value).over(inside)).join(F.broadcast(before), "_fb_part")
+            .withColumn(name, F.col(name) + F.col("_fb_before")).drop("_fb_part", "_fb_before"))
+
+
 def exact_percentile(df: DataFrame, column: str, q: float) -> DataFrame:
     """One-row DataFrame with the exact ``q`` percentile of ``column`` (nulls ignored): the value
     at 0-based position ``q * (k - 1)`` of the sorted values, interpolated linearly between the

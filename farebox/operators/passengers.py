@@ -1,4 +1,5 @@
-"""Passengers: tickets that share a phone or an email address, however many tickets link them."""
+"""Passengers: tickets that share a phone or an email address, however many tickets link them, and how many people
+travel in any period."""
 
 from __future__ import annotations
 
@@ -48,3 +49,35 @@ def passenger_accounts(tickets: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("tickets"), different("passenger_phone").alias("phones"),
         different("passenger_email").alias("emails"), sum_or_zero(amount, 0.0).alias("total_amount"),
         F.min("booking_time").alias("first_booking"), F.max("booking_time").alias("last_booking"))
+
+
+#: Size of a day's summary as a power of two. At 14 it takes 16 KB, and counts are within 5 % but for one in a billion.
+SKETCH_SIZE = 14
+
+
+def daily_passengers(issued: DataFrame) -> DataFrame:
+    """One summary per travel date of ``issued`` tickets: their number, and a sketch of the different phones that
+    can be merged with those of other dates."""
+    phone = F.when(F.col("passenger_phone") != "", F.col("passenger_phone"))
+    return (issued.where(F.col("travel_date").isNotNull()).groupBy("travel_date")
+            .agg(F.count(F.lit(1)).alias("tickets"), F.hll_sketch_agg(phone, SKETCH_SIZE).alias("passengers")))
+
+
+def passengers_between(summaries: DataFrame, start_date: str, end_date: str) -> DataFrame:
+    """One row: tickets and different passengers from one date to another, both included, from daily summaries."""
+    days = summaries.where(F.col("travel_date").between(F.lit(start_date).cast("date"), F.lit(end_date).cast("date")))
+    return days.agg(sum_or_zero("tickets").alias("tickets"),
+                    F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("passengers")), F.lit(0)).alias("passengers"))
+
+
+def active_passengers(summaries: DataFrame) -> DataFrame:
+    """Different passengers per travel date, and in the 7 and 30 days that end with it, from daily summaries."""
+    later = summaries.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(29))))
+
+    def different(days: int):
+        return F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("age") < days, F.col("passengers")))).alias(f"passengers_{days}d")
+
+    # Only dates with tickets of their own are reported.
+    return (later.groupBy(F.date_add("travel_date", F.col("age")).alias("travel_date"))
+            .agg(F.sum(F.when(F.col("age") == 0, F.col("tickets"))).alias("tickets"), different(1), different(7), different(30))
+            .where(F.col("tickets").isNotNull()))

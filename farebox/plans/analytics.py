@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.config import DAY_PARTITION
-from farebox.operators import demand, forecast, profit, recommend, scenarios, stop_names
+from farebox.operators import breaks, demand, fares, forecast, profit, recommend, scenarios, stop_names
 from farebox.sources.sinks import write_parquet, write_recommendations_json
 from farebox.sources.tables import read_table
 from farebox.session import new_run_dir, reliable_checkpoint
@@ -313,3 +313,17 @@ def corridor_demand_forecast(spark: SparkSession, data_dir: str, output_dir: str
     result = write_parquet(forecast.corridor_demand_forecast(_tickets(spark, data_dir)), f"{out}/forecast")
     write_parquet(forecast.forecast_error(result), f"{out}/test_error")
     return result.drop("week_before")
+
+
+def corridor_demand_breaks(spark: SparkSession, data_dir: str, min_days: int = 28) -> DataFrame:
+    """The date on which each corridor's daily demand moved to another level."""
+    return breaks.corridor_demand_breaks(_tickets(spark, data_dir), min_days)
+
+
+def plan_fares(spark: SparkSession, data_dir: str, max_loss_pct: float = 5.0, output_dir: str | None = None) -> DataFrame:
+    """The fare change per corridor that together earn the most without losing more than ``max_loss_pct`` percent of
+    the passengers; writes passengers and revenue of the network before and after."""
+    out = output_dir or new_run_dir(spark, "plan_fares")
+    plan = write_parquet(fares.plan_fares(_tickets(spark, data_dir), max_loss_pct), f"{out}/plan")
+    write_parquet(fares.plan_totals(plan), f"{out}/totals")
+    return plan

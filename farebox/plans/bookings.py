@@ -131,3 +131,11 @@ def passenger_accounts(spark: SparkSession, data_dir: str, output_dir: str | Non
     issued = write_parquet(_issued(spark, data_dir), f"{out}/issued")
     tickets = write_parquet(passengers.ticket_accounts(issued), f"{out}/ticket_accounts")
     return passengers.passenger_accounts(tickets)
+
+
+def active_passengers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Different passengers per day, week and month; writes the daily summaries, from which
+    ``passengers.passengers_between`` answers any other period."""
+    out = output_dir or new_run_dir(spark, "active_passengers")
+    summaries = write_parquet(passengers.daily_passengers(_issued(spark, data_dir, priced=False)), f"{out}/daily_passengers")
+    return passengers.active_passengers(summaries)

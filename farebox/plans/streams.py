@@ -13,7 +13,7 @@ from farebox.operators.bookings import corridor_fares
 from farebox.session import new_run_dir
 from farebox.sources.sinks import list_complete, path_exists, publish_table, read_active
 from farebox.sources.tables import read_table, table_path
-from farebox.streaming import alerts, totals
+from farebox.streaming import alerts, boardings, totals
 
 #: Files in one micro-batch, so that a long backlog is worked off in steps.
 FILES_PER_BATCH = 1000
@@ -60,9 +60,6 @@ def stream_booking_to_tickets(spark: SparkSession, data_dir: str, run_dir: str |
     return spark.read.schema(rows.schema).parquet(f"{out}/ticket_appends")
 
 
-
-
-
 def stream_shared_ticket_alerts(spark: SparkSession, data_dir: str, minutes: int = 10, run_dir: str | None = None,
                                 source: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Alerts for tickets shown on another bus up to ``minutes`` before, raised as QR scans stream in. A later run
@@ -74,3 +71,15 @@ def stream_shared_ticket_alerts(spark: SparkSession, data_dir: str, minutes: int
         return spark.createDataFrame([], alerts.ALERT)
     alerts.start_alerts(spark, f"{out}/found", f"{out}/checkpoint_alerts", f"{out}/alerts").awaitTermination()
     return spark.read.schema(alerts.ALERT).parquet(f"{out}/alerts")
+
+
+def stream_boardings(spark: SparkSession, data_dir: str, gap_min: int = 5, run_dir: str | None = None,
+                     source: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Passengers who get on a bus together, grouped as QR scans stream in: scans up to ``gap_min`` minutes apart.
+    A later run with the same ``run_dir`` goes on where the last one stopped."""
+    out = run_dir or new_run_dir(spark, "stream_boardings")
+    scans = totals.read_scan_stream(spark, source or table_path(data_dir, "ticket_scans"), files_per_batch)
+    boardings.start_slots(scans, f"{out}/checkpoint", f"{out}/slots", gap_min).awaitTermination()
+    found = path_exists(spark, f"{out}/slots")
+    slots = spark.read.schema(boardings.SLOT).parquet(f"{out}/slots") if found else spark.createDataFrame([], boardings.SLOT)
+    return boardings.boardings(slots, gap_min)

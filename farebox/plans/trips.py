@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.config import OperatingCost
-from farebox.operators import merges, timetable, trips
+from farebox.operators import journeys, merges, timetable, trips
 from farebox.operators.complaints import enrich_complaints
 from farebox.session import new_run_dir, reliable_checkpoint
 from farebox.sources.sinks import write_parquet
@@ -75,3 +75,12 @@ def route_merge_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of poorly filled routes to merge, with the passengers, gain and smaller losses to expect."""
     loads = merges.route_loads(*[read_table(spark, data_dir, name) for name in ("tickets", "trips", "routes", "buses")])
     return merges.suggest_merges(reliable_checkpoint(loads), read_table(spark, data_dir, "stops"))
+
+
+def plan_journeys(spark: SparkSession, data_dir: str, change_min: int = 10, output_dir: str | None = None) -> DataFrame:
+    """The quickest journey for every corridor that passengers use; writes how many passengers have none."""
+    out = output_dir or new_run_dir(spark, "plan_journeys")
+    planned = write_parquet(journeys.plan_journeys(read_table(spark, data_dir, "tickets"), read_table(spark, data_dir, "routes"),
+                                                   change_min), f"{out}/journeys")
+    write_parquet(journeys.passengers_without_journey(planned), f"{out}/without_journey")
+    return planned
