@@ -109,24 +109,28 @@ def _frequent_hashes(texts: DataFrame, longest: int, least: int) -> DataFrame:
 
 
 def _spelled_out(texts: DataFrame, codes: np.ndarray, longest: int) -> DataFrame:
-    """``lang, phrase`` for all phrases whose hash is among ``codes``, which are sorted."""
+    """``code, lang, phrase`` for all phrases in ``texts`` whose hash is among ``codes``, which are sorted."""
     known = texts.sparkSession.sparkContext.broadcast(codes)
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = known.value
         missing = np.ones(len(wanted), bool)
         for lang, words in _by_language(batches):
-            found = []
+            places, found = [np.zeros(0, np.int64)], []
             for length, (start, code) in enumerate(_hashes(lang, words, longest)):
                 place = np.minimum(np.searchsorted(wanted, code), len(wanted) - 1)
                 here = np.flatnonzero((wanted[place] == code) & missing[place])
                 place, first = np.unique(place[here], return_index=True)
                 missing[place] = False
+                places.append(place)
                 found += [b" ".join(words[i:i + length]).decode() for i in start[here[first]].tolist()]
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), pa.array(found, pa.string())],
-                                             ["lang", "phrase"])
+            yield pa.RecordBatch.from_arrays([pa.array(wanted[np.concatenate(places)].view(np.int64)),
+                                              pa.array([lang] * len(found), pa.string()), pa.array(found, pa.string())],
+                                             ["code", "lang", "phrase"])
 
-    return texts.mapInArrow(spell, "lang string, phrase string").distinct()
+    spelled = reliable_checkpoint(texts.mapInArrow(spell, "code long, lang string, phrase string").distinct())
+    known.unpersist()
+    return spelled
 
 
 class Trie(NamedTuple):
@@ -144,6 +148,13 @@ class Trie(NamedTuple):
         on = np.flatnonzero(self.parent[to] == state)
         return on, to[on]
 
+    def find(self, lang: str, phrase: str) -> int:
+        """The state of a phrase that is in the trie."""
+        state = self.base[0] + self.languages[lang]
+        for word in phrase.encode().split():
+            state = self.base[state] + self.number[word]
+        return int(state)
+
 
 def build_trie(phrases: pa.Table) -> tuple[Trie, np.ndarray]:
     """The trie of the phrases in columns ``lang, phrase``, and each phrase's state."""
@@ -215,9 +226,15 @@ def _placed(above: np.ndarray, symbols: np.ndarray, most: int) -> tuple[np.ndarr
     return base, parent, state
 
 
-def _exact_counts(texts: DataFrame, trie: Trie, longest: int) -> DataFrame:
-    """``state, n``: how many text positions reach each state of the trie."""
-    shared = texts.sparkSession.sparkContext.broadcast(trie)
+def _exact_counts(texts: DataFrame, phrases: DataFrame, longest: int) -> DataFrame:
+    """``lang, phrase, f``: how many text positions reach the state of each of the ``phrases`` in their trie."""
+    # Only the trie itself is kept on the driver, and no longer than it takes to send it out.
+    shared = texts.sparkSession.sparkContext.broadcast(build_trie(phrases.toArrow())[0])
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            states = [*map(shared.value.find, *(c.to_pylist() for c in batch.columns))]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(states, pa.int64())], ["lang", "phrase", "state"])
 
     def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = shared.value
@@ -239,7 +256,11 @@ def _exact_counts(texts: DataFrame, trie: Trie, longest: int) -> DataFrame:
         found = np.flatnonzero(reached)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(reached[found])], ["state", "n"])
 
-    return texts.mapInArrow(advance, "state long, n long").groupBy("state").agg(F.sum("n").alias("f"))
+    reached = texts.mapInArrow(advance, "state long, n long").groupBy("state").agg(F.sum("n").alias("f"))
+    named = phrases.mapInArrow(name, "lang string, phrase string, state long")
+    counted = reliable_checkpoint(reached.join(named, "state").select("lang", "phrase", "f"))
+    shared.unpersist()
+    return counted
 
 
 def count_phrases(texts: DataFrame, longest: int, least: int, phrases_at_once: int = PHRASES_AT_ONCE) -> DataFrame:
@@ -248,22 +269,22 @@ def count_phrases(texts: DataFrame, longest: int, least: int, phrases_at_once: i
     the language."""
     spark = texts.sparkSession
     codes = reliable_checkpoint(_frequent_hashes(texts, longest, least))
-    blocks, spelled = codes.count() // HASHES_AT_ONCE + 1, spark.createDataFrame([], "lang string, phrase string")
+    blocks, spelled = codes.count() // HASHES_AT_ONCE + 1, spark.createDataFrame([], "code long, lang string, phrase string")
+    # Frequent phrases mostly occur in any eighth of the texts. The others are searched only for those that do not.
+    eighth = F.pmod(F.xxhash64("text"), F.lit(8)) == 0
     for block in range(blocks):
-        chosen = codes.where(F.pmod("code", F.lit(blocks)) == block).toArrow()["code"].to_numpy().view(np.uint64)
-        if len(chosen):
-            spelled = spelled.union(reliable_checkpoint(_spelled_out(texts, np.sort(chosen), longest)))
+        for part in (eighth, ~eighth):
+            chosen = codes.where(F.pmod("code", F.lit(blocks)) == block).join(spelled, "code", "left_anti")
+            wanted = np.sort(chosen.toArrow()["code"].to_numpy().view(np.uint64))
+            if len(wanted):
+                spelled = spelled.union(_spelled_out(texts.where(part), wanted, longest))
     blocks, result = spelled.count() // phrases_at_once + 1, spark.createDataFrame([], "lang string, phrase string, f long")
     for block in range(blocks):
-        chosen = spelled.where(F.pmod(F.xxhash64("phrase"), F.lit(blocks)) == block)
+        chosen = spelled.where(F.pmod(F.xxhash64("phrase"), F.lit(blocks)) == block).select("lang", "phrase")
         parts = chosen.select("lang", F.explode(F.split(F.concat(F.lit(" "), "phrase"), " ")).alias("phrase"))
-        candidates = chosen.union(parts.distinct()).toArrow()
-        if not len(candidates):
-            continue
-        trie, states = build_trie(candidates)
-        named = spark.createDataFrame(candidates.append_column("state", pa.array(states)))
-        counted = _exact_counts(texts, trie, longest)
-        result = result.union(reliable_checkpoint(counted.join(named, "state").select("lang", "phrase", "f")))
+        candidates = reliable_checkpoint(chosen.union(parts.distinct()))
+        if not candidates.isEmpty():
+            result = result.union(_exact_counts(texts, candidates, longest))
     # Blocks share words.
     return result.distinct().where((F.col("f") >= least) | (F.col("phrase") == ""))
 
