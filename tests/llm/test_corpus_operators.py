@@ -232,7 +232,7 @@ def test_fingerprints_locate_edits(spark):
             (4, "a\n\nb", "a\nb")]
     table = spark.createDataFrame(rows, "doc_id long, text string, other string")
     found = {r["doc_id"]: r for r in fingerprints.compare_versions(table, {"other": "other"}).collect()}
-    assert found[1]["changed_other"] == [1] and 0.5 < found[1]["near_other"] < 1
+    assert found[1]["changed_other"] == [(0, 1, 1, 1)] and 0.5 < found[1]["near_other"] < 1
     assert found[2]["near_other"] == 1 and found[2]["fingerprint"] == found[2]["other_fingerprint"]
     assert found[3]["near_other"] == 0
     assert found[4]["fingerprint"] != found[4]["other_fingerprint"]
