@@ -13,7 +13,8 @@ from farebox.config import DAY_PARTITION
 from farebox.functions.columns import both_ends, null_nan
 from farebox.operators import bookings, quality
 from farebox.session import new_run_dir
-from farebox.sources.sinks import add_to_active, publish_table, read_active, read_added, write_parquet
+from farebox.sources.sinks import (add_to_version, mark_complete, publish_table, read_active, read_added, write_parquet,
+                                   write_version)
 from farebox.sources.tables import read_table, table_path, ticket_root
 from farebox.sources.uploads import as_text, missing_required, read_upload_csv, read_upload_parquet, type_upload
 
@@ -63,20 +64,26 @@ def upload_preview(spark: SparkSession, data_dir: str, n: int = 10, upload_path:
     return quality.upload_preview(_stored(spark, data_dir, upload_path), n)
 
 
+def _checked_upload(spark: SparkSession, data_dir: str, upload_path: str | None, out: str) -> DataFrame:
+    """The typed rows of the upload, with its quality report written to ``out``. Fails when a required column
+    is absent."""
+    raw = _raw(spark, data_dir, upload_path)
+    missing = missing_required(raw.columns)
+    if missing:
+        raise ValueError(f"upload lacks required columns: {', '.join(missing)}; nothing published")
+    write_parquet(quality.quality_report(raw), f"{out}/quality_report")
+    return type_upload(raw)
+
+
 def ingest_ticket_upload(spark: SparkSession, data_dir: str, upload_path: str | None = None,
                          table_root: str | None = None, partition_by_day: bool = False) -> DataFrame:
     """Check the required columns, write the quality report, type the rows and publish them as the
     newest version of the ticket table (older versions are left in place): the one at ``table_root``,
     else the one that the session's jobs read, else one in the run's own folder. Fails, publishing nothing, when a required column is absent. With ``partition_by_day`` the version is laid out
     by the date of ``time`` (column ``trip_day``), which time-range filters then prune."""
-    raw = _raw(spark, data_dir, upload_path)
-    missing = missing_required(raw.columns)
-    if missing:
-        raise ValueError(f"upload lacks required columns: {', '.join(missing)}; nothing published")
     out = new_run_dir(spark, "ingest_ticket_upload")
-    write_parquet(quality.quality_report(raw), f"{out}/quality_report")
+    typed = _checked_upload(spark, data_dir, upload_path, out)
     root = table_root or ticket_root(spark) or f"{out}/tickets"
-    typed = type_upload(raw)
     if partition_by_day:
         publish_table(typed.withColumn(DAY_PARTITION, F.to_date("time")), root, [DAY_PARTITION])
         return read_active(spark, root).select(*typed.columns)
@@ -88,12 +95,15 @@ def refresh_ticket_table(spark: SparkSession, data_dir: str, upload_path: str |
                          table_root: str | None = None) -> DataFrame:
     """The daily refresh: publish the upload as the ticket table, add every route booking to it once, priced
     against the uploaded rows, and report demand per corridor from the table just written. The table is
-    the one at ``table_root``, else the one that the session's jobs read, else one of the run. Fails with the
-    old table in place when the upload lacks a required column."""
-    root = table_root or ticket_root(spark) or f"{new_run_dir(spark, 'refresh_ticket_table')}/tickets"
-    uploaded = ingest_ticket_upload(spark, data_dir, upload_path, root)
+    the one at ``table_root``, else the one that the session's jobs read, else one of the run. Readers see the
+    new table once it holds the bookings too; a refresh that fails or stops before leaves the old one in place."""
+    out = new_run_dir(spark, "refresh_ticket_table")
+    root = table_root or ticket_root(spark) or f"{out}/tickets"
+    version = write_version(_checked_upload(spark, data_dir, upload_path, out), root)
+    uploaded = spark.read.parquet(f"{root.rstrip('/')}/{version}")
     booked = bookings.book_route_tickets(read_table(spark, data_dir, "booking_requests"), uploaded)
-    add_to_active(bookings.booking_ticket_rows(booked), root)
+    add_to_version(bookings.booking_ticket_rows(booked), root, version)
+    mark_complete(spark, root, version)
 
     def rows(table: DataFrame, is_upload: bool) -> DataFrame:
         return table.where(both_ends()).select("from_stop", "to_stop", "passenger_count", null_nan("fare").alias("fare"),

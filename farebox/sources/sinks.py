@@ -72,20 +72,26 @@ def new_version() -> str:
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def publish_table(df: DataFrame, table_root: str, partition_by: list[str] | None = None) -> str:
-    """Publish ``df`` as the newest version of the table at ``table_root`` and return the
-    version folder. Older versions stay in place; readers take the newest complete one, which is
-    known by a marker written once all its rows are.
+def write_version(df: DataFrame, table_root: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new version of the table at ``table_root`` and return its name. Readers see it once
+    ``mark_complete`` notes it, so more rows can be added first.
     ``partition_by`` lays the version out in one folder per value, so filters on those columns
     skip whole folders."""
     version = f"version={new_version()}"
-    path = f"{table_root.rstrip('/')}/{version}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(f"{table_root.rstrip('/')}/{version}")
+    return version
+
+
+def publish_table(df: DataFrame, table_root: str, partition_by: list[str] | None = None) -> str:
+    """Publish ``df`` as the newest version of the table at ``table_root`` and return the
+    version folder. Older versions stay in place; readers take the newest complete one, which is
+    known by a marker written once all its rows are."""
+    version = write_version(df, table_root, partition_by)
     mark_complete(df.sparkSession, table_root, version)
-    return path
+    return f"{table_root.rstrip('/')}/{version}"
 
 
 def mark_complete(spark: SparkSession, root: str, name: str) -> None:
@@ -145,7 +151,11 @@ def add_to_active(df: DataFrame, table_root: str) -> None:
     """Add ``df`` to the newest version of a published table. Readers see all of its rows or none, and
     the next version starts without them. Before the first version the rows belong to the table that
     it will replace."""
-    version = active_version(df.sparkSession, table_root)
+    add_to_version(df, table_root, active_version(df.sparkSession, table_root))
+
+
+def add_to_version(df: DataFrame, table_root: str, version: str | None) -> None:
+    """Add ``df`` to one version of a table, also to one that readers do not see yet."""
     name = f"{_additions(version)}/part={new_version()}"
     df.write.mode("errorifexists").parquet(f"{table_root.rstrip('/')}/{name}")
     mark_complete(df.sparkSession, table_root, name)

@@ -57,3 +57,22 @@ def test_bookings_before_the_first_upload_join_the_stored_tickets(spark, publish
     assert read_table(spark, published, "tickets").count() == 1
     bookings.book_route_tickets(spark, published)
     assert _demand(spark, published) == {("Old", "Stop"): 9, ("A", "B"): 4}
+
+
+def test_a_refresh_shows_all_its_rows_or_none(spark, published, monkeypatch):
+    _upload(spark, published, 5)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    path = f"{published}/refreshed"
+    spark.createDataFrame([("A", "B", "2026-01-04 10:00", "7", "30", "7.5")], UPLOAD).write.option("header", True).csv(path)
+    with monkeypatch.context() as halfway:
+        halfway.setattr(uploads.bookings, "book_route_tickets", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            uploads.refresh_ticket_table(spark, published, path)
+    assert _demand(spark, published) == {("A", "B"): 5}
+    for _ in range(2):
+        row = uploads.refresh_ticket_table(spark, published, path).collect()
+        assert [tuple(r) for r in row] == [("A", "B", 1, 2, 7 + 2 * 2, 3 * 30.0)]
+        assert _demand(spark, published) == {("A", "B"): 7 + 2 * 2}
