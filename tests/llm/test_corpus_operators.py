@@ -87,6 +87,19 @@ def test_close_fingerprints_are_found_whichever_bits_differ(spark):
     assert {frozenset(r) for r in map(tuple, found)} == expected and len(found) == len(expected) > 20
 
 
+def test_variants_are_never_broadcast_however_small_their_fingerprints_look(spark):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "1m")
+    try:
+        pairs = simhash.close_pairs(spark.range(2000).select(F.xxhash64("id").alias("fp")))
+        assert pairs.collect() == []
+        final = pairs._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+        assert "BroadcastExchange" not in final
+    finally:
+        spark.conf.set(limit, before)
+
+
 def test_near_duplicates_match_all_pairs(docs):
     found = {r["doc_id"]: r for r in simhash.near_duplicates(docs).collect()}
     prints = [simhash.fingerprint(t) for t in texts()]
