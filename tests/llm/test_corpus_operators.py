@@ -100,6 +100,12 @@ def test_variants_are_never_broadcast_however_small_their_fingerprints_look(spar
         spark.conf.set(limit, before)
 
 
+def test_fingerprints_are_spread_over_all_tasks_before_they_become_variants(spark):
+    pairs = simhash.close_pairs(spark.range(50).withColumnRenamed("id", "fp"))
+    assert pairs.collect() != []
+    assert "Exchange RoundRobinPartitioning" in pairs._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+
+
 def test_near_duplicates_match_all_pairs(docs):
     found = {r["doc_id"]: r for r in simhash.near_duplicates(docs).collect()}
     prints = [simhash.fingerprint(t) for t in texts()]
