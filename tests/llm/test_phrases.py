@@ -55,6 +55,22 @@ def test_phrases_are_those_of_plain_counting(spark, rows, monkeypatch, longest,
     assert sorted(map(tuple, found)) == mined(rows, longest, least, top) != []
 
 
+def test_texts_are_read_as_often_however_many_phrases_are_frequent(spark, rows):
+    reads = []
+    for at_once in (10**6, 20):
+        seen = spark.sparkContext.accumulator(0)
+
+        def watched(batches, seen=seen):
+            for batch in batches:
+                seen.add(len(batch))
+                yield batch
+
+        docs = spark.createDataFrame(rows, "lang string, text string").mapInArrow(watched, "lang string, text string")
+        phrases.find_collocations(docs, 3, 4, phrases_at_once=at_once).collect()
+        reads.append(seen.value)
+    assert reads[0] == reads[1] == 4 * len(rows)
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_trie_leads_to_its_phrases_only(seed):
     rng = np.random.default_rng(seed)
