@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 
 from farebox.llm import paragraphs, runs
+from farebox.session import checkpoint_dir, output_root
 
 
 def words(seed: int, n: int) -> list[str]:
@@ -70,3 +73,26 @@ def test_every_run_is_covered_as_by_brute_force(spark):
 
 def test_no_documents_share_no_passages(spark):
     assert paragraphs.repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_long_shared_passages_take_little_disk(spark):
+    def size_on_disk() -> int:
+        return sum(p.stat().st_size for root in {checkpoint_dir(spark), output_root(spark)}
+                   for p in Path(root.removeprefix("file:")).rglob("*") if p.is_file())
+
+    shared = words(70, 3000)
+    rows = [(i, " ".join([*words(71 + i, 60), *shared[i:], *words(171 + i, 60)])) for i in range(40)]
+    before = size_on_disk()
+    found = paragraphs.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"] for r in found} == set(range(40))
+    assert size_on_disk() - before < 2 * sum(len(text) for _, text in rows)
+
+
+def test_stretches_with_many_neighbours_give_the_same_runs(spark, monkeypatch):
+    shared = words(80, 20)
+    texts = [[*words(81 + i, 30), *shared, *words(181 + i, 30), *["again"] * (i + 10)] for i in range(12)]
+    table = spark.createDataFrame([(i, lines(t, 7)) for i, t in enumerate(texts)], "id long, text string")
+    few = sorted(map(tuple, runs.repeated_runs(table, 12).collect()), key=repr)
+    monkeypatch.setattr(runs, "CROWDED", 2)
+    assert sorted(map(tuple, runs.repeated_runs(table, 12).collect()), key=repr) == few
+    assert {r[0] for r in few} == set(range(12))
